@@ -66,14 +66,12 @@ def build_bronze(
     folder) so that JSON parsing runs once for the quarantine and every feed.
     """
     spark = docs.sparkSession
-    parsed = parse_documents(docs, specs).select(
-        "run_date", "feed", "city_name", "location_id", "fetch_id", "reason", "_hourly", "_time"
-    )
-    parsed = parsed.checkpoint(eager=True)
+    parsed = parse_documents(docs, specs)
+    parsed = parsed.drop("body", "fetches").checkpoint(eager=True)
     _write_by_date(quarantine(parsed), f"{root}/quarantine")
     out = {}
     for name, spec in specs.items():
-        rows = flatten_feed(parsed, spec)
+        rows = flatten_feed(parsed, spec, specs)
         path = bronze_path(root, name)
         _write_by_date(rows, path)
         cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
