@@ -129,26 +129,28 @@ def all_correlations(silver: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 def correlation_matrix(silver: DataFrame, measures: Sequence[str] = PROFILE_MEASURES, by: Sequence[str] = RUN) -> DataFrame:
     """Pearson's r and pair counts for every pair of ``measures``, a before b.
 
-    All pairs are computed in one aggregate pass, then unpivoted.
+    Each row is unpivoted into one (measure_a, measure_b, x, y) cell per pair
+    and aggregated by pair: one compact partial aggregate per pair instead of
+    one very wide aggregate whose generated code grows with the square of the
+    number of measures.
     """
     pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(pair_count(a, b).alias(f"n{i}"))
-        aggs.append(pearson(a, b).alias(f"r{i}"))
-    wide = silver.groupBy(*by).agg(*aggs)
     cells = F.array(
         *[
             F.struct(
                 F.lit(a).alias("measure_a"),
                 F.lit(b).alias("measure_b"),
-                F.col(f"n{i}").cast("bigint").alias("pairs"),
-                F.col(f"r{i}").alias("correlation"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
             )
-            for i, (a, b) in enumerate(pairs)
+            for a, b in pairs
         ]
     )
-    return wide.select(*by, F.inline(cells))
+    return (
+        silver.select(*by, F.inline(cells))
+        .groupBy(*by, "measure_a", "measure_b")
+        .agg(pair_count("x", "y").cast("bigint").alias("pairs"), pearson("x", "y").alias("correlation"))
+    )
 
 
 def _extremes(stats: DataFrame, by: Sequence[str], value: str, largest: bool, tolerance: float) -> DataFrame:

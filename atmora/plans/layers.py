@@ -17,6 +17,7 @@ written layer, not from the raw responses.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,52 @@ REPORTS = (
 )
 
 
-def _write_by_date(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+def _partition_files(spark: SparkSession, path: str, day) -> frozenset:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/run_date={day}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return frozenset()
+    return frozenset(st.getPath().getName() for st in fs.listStatus(folder) if st.isFile())
+
+
+def _clear_dates(df: DataFrame, path: str, fmt: str, days, options) -> None:
+    """Empty the given date partitions with Spark's static partition overwrite."""
+    spark = df.sparkSession
+    name = f"atmora_layer_{uuid.uuid4().hex[:12]}"
+    fields = [f for f in df.schema.fields if f.name != "run_date"]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}, run_date date) USING {fmt} "
+        + (f"OPTIONS ({opts}) " if opts else "")
+        + f"PARTITIONED BY (run_date) LOCATION '{path}'"
+    )
+    try:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (run_date = DATE'{day}') SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _write_by_date(df: DataFrame, path: str, fmt: str = "parquet", dates=None, **options) -> None:
+    """Write ``df`` by run date, replacing each date it has rows for.
+
+    ``dates`` are the run dates being rebuilt.  A rebuilt date that ends up
+    with no rows would keep its old files under dynamic overwrite; such
+    dates (stored before, untouched by this write) are emptied afterwards
+    with a static partition overwrite.
+    """
+    spark = df.sparkSession
+    before = {d: _partition_files(spark, path, d) for d in dates or ()}
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
-
-
-def _read_by_date(spark: SparkSession, path: str, columns: Sequence[str], dates: DataFrame | None) -> DataFrame:
-    df = spark.read.parquet(path)
-    if dates is not None:
-        df = df.join(dates, "run_date", "left_semi")
-    return df.select(*columns)
+    stale = [d for d, files in before.items() if files and _partition_files(spark, path, d) == files]
+    if stale:
+        _clear_dates(df, path, fmt, stale, options)
 
 
 def bronze_path(root: str, feed: str) -> str:
@@ -57,7 +92,7 @@ def bronze_path(root: str, feed: str) -> str:
 
 
 def build_bronze(
-    docs: DataFrame, specs: Mapping[str, FeedSpec], root: str
+    docs: DataFrame, specs: Mapping[str, FeedSpec], root: str, dates=None
 ) -> dict[str, DataFrame]:
     """Validate latest documents, write quarantine and bronze, return bronze read back.
 
@@ -68,38 +103,39 @@ def build_bronze(
     spark = docs.sparkSession
     parsed = parse_documents(docs, specs)
     parsed = parsed.drop("body", "fetches").checkpoint(eager=True)
-    _write_by_date(quarantine(parsed), f"{root}/quarantine")
+    _write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
     out = {}
     for name, spec in specs.items():
         rows = flatten_feed(parsed, spec, specs)
         path = bronze_path(root, name)
-        _write_by_date(rows, path)
+        _write_by_date(rows, path, dates=dates)
         cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
-        out[name] = spark.read.parquet(path).join(docs.select("run_date").distinct(), "run_date", "left_semi").select(*cols)
+        present = parsed.select("run_date").distinct()
+        out[name] = spark.read.parquet(path).join(present, "run_date", "left_semi").select(*cols)
     return out
 
 
-def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], root: str) -> DataFrame:
+def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], root: str, dates=None) -> DataFrame:
     """Join the bronze feeds per run date, place and hour; write and read back silver."""
     frames = []
     for name in feed_order:
         frames.append(bronze[name].drop("location_id", "fetch_id"))
     silver = to_silver(join_feeds(frames))
     path = f"{root}/silver"
-    _write_by_date(silver, path)
-    dates = frames[0].select("run_date").distinct()
-    return silver.sparkSession.read.parquet(path).join(dates, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
+    _write_by_date(silver, path, dates=dates)
+    present = frames[0].select("run_date").distinct()
+    return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
 
 
-def write_silver(silver: DataFrame, root: str) -> DataFrame:
+def write_silver(silver: DataFrame, root: str, dates=None) -> DataFrame:
     """Write silver rows by run date and return the written dates read back."""
     path = f"{root}/silver"
-    _write_by_date(silver, path)
-    dates = silver.select("run_date").distinct()
-    return silver.sparkSession.read.parquet(path).join(dates, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
+    _write_by_date(silver, path, dates=dates)
+    present = silver.select("run_date").distinct()
+    return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
 
 
-def write_reports(silver: DataFrame, root: str) -> DataFrame:
+def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     """Write the four CSV reports per run date; return rows written per date and report.
 
     Each report is one file per date, sorted ascending with nulls first by the
@@ -107,18 +143,18 @@ def write_reports(silver: DataFrame, root: str) -> DataFrame:
     """
     spark = silver.sparkSession
     counts = []
-    dates = silver.select("run_date").distinct()
+    present = silver.select("run_date").distinct()
     for name, build, sort_col in REPORTS:
         report = build(silver)
         path = f"{root}/gold/{name}"
         ordered = report.repartition(F.col("run_date")).sortWithinPartitions(
             F.col("run_date"), F.col(sort_col).asc_nulls_first()
         )
-        _write_by_date(ordered, path, fmt="csv", header="true", encoding="UTF-8")
+        _write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
         written = (
             spark.read.option("header", "true")
             .csv(path)
-            .join(dates, "run_date", "left_semi")
+            .join(present, "run_date", "left_semi")
             .groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("run_date").cast("date").alias("run_date"), F.lit(name).alias("report"), "rows")

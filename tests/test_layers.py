@@ -143,3 +143,29 @@ def test_feed_coverage_counts(spark, small):
     )
     expected = {(d, f): n for d, f, n in responded}
     assert {(r[0], r[1]): r[3] for r in got if r[3]} == expected
+
+
+def test_rebuild_empties_a_date_whose_documents_turned_invalid(spark, small, root):
+    fetches = tables.fetches(spark, small)
+    specs = load_feed_specs(tables.feeds(spark, small))
+    silver = pipeline.rebuild(fetches, specs, root)
+    counts = {r["run_date"]: r["count"] for r in silver.groupBy("run_date").count().collect()}
+    day = sorted(counts)[0]
+    # A made-up later response for every place of that date, with a broken body.
+    broken = (
+        fetches.where((F.col("run_date") == day) & (F.col("status_code") == 200))
+        .withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+        .withColumn("fetch_id", F.col("fetch_id") + F.lit(10**12))
+        .withColumn("body", F.lit("<html>maintenance</html>"))
+    )
+    again = pipeline.rebuild(fetches.unionByName(broken), specs, root)
+    assert again.where(F.col("run_date") == day).count() == 0
+    stored = spark.read.parquet(f"{root}/silver")
+    assert stored.where(F.col("run_date") == day).count() == 0
+    assert stored.count() == sum(n for d, n in counts.items() if d != day)
+    reports = spark.read.option("header", "true").csv(f"{root}/gold/wind")
+    assert reports.where(F.col("run_date") == str(day)).count() == 0
+    bronze = spark.read.parquet(f"{root}/bronze/weather_data")
+    assert bronze.where(F.col("run_date") == day).count() == 0
+    quarantined = spark.read.parquet(f"{root}/quarantine").where(F.col("run_date") == day)
+    assert quarantined.where(F.col("reason") == "malformed_json").count() > 0
