@@ -86,8 +86,13 @@ def measure_correlation_matrix(spark: SparkSession, d: str) -> DataFrame:
 
 
 def gold_reports(spark: SparkSession, d: str) -> DataFrame:
-    """Write the four CSV reports per run date; rows written per date and report."""
-    return layers.write_reports(_silver(spark, d), _store(spark, "gold_reports", d))
+    """Write the four CSV reports per run date; rows written per date and report.
+
+    Silver is stored first, so the four reports read it instead of each
+    recomputing the feed join.
+    """
+    root = _store(spark, "gold_reports", d)
+    return layers.write_reports(layers.write_silver(_silver(spark, d), root), root)
 
 
 # Per-city reports ---------------------------------------------------------------

@@ -41,11 +41,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The landing store in its column order; empty when nothing landed yet."""
+def incoming_dates(df: DataFrame) -> list:
+    """Distinct run dates of ``df``: one small row per date, used to prune partitions."""
+    return sorted(r[0] for r in df.select("run_date").distinct().collect())
+
+
+def read_landing(spark: SparkSession, path: str, dates=None) -> DataFrame:
+    """The landing store in its column order, optionally pruned to ``dates``.
+
+    Empty when nothing has landed yet.
+    """
     if not _exists(spark, path):
         return spark.createDataFrame([], LANDING_SCHEMA).select(*LANDING_COLUMNS)
-    return spark.read.schema(LANDING_SCHEMA).parquet(path).select(*LANDING_COLUMNS)
+    df = spark.read.schema(LANDING_SCHEMA).parquet(path)
+    if dates is not None:
+        df = df.where(F.col("run_date").isin(list(dates)))
+    return df.select(*LANDING_COLUMNS)
 
 
 def land(fetches: DataFrame, path: str) -> DataFrame:
@@ -69,7 +80,13 @@ def land(fetches: DataFrame, path: str) -> DataFrame:
         .dropDuplicates(["fetch_id"])
     )
     if _exists(spark, path):
-        stored = spark.read.schema(LANDING_SCHEMA).parquet(path).select("feed", "run_date", "fetch_id")
+        dates = incoming_dates(ok)
+        stored = (
+            spark.read.schema(LANDING_SCHEMA)
+            .parquet(path)
+            .where(F.col("run_date").isin(dates))
+            .select("feed", "run_date", "fetch_id")
+        )
         ok = ok.join(stored, ["feed", "run_date", "fetch_id"], "left_anti")
     ok.write.mode("append").partitionBy("feed", "run_date").parquet(path)
     ids = fetches.where(F.col("status_code") == 200).select("feed", "run_date", "fetch_id").distinct()

@@ -31,7 +31,7 @@ from atmora.columns import SILVER_COLUMNS
 from atmora.feeds import FeedSpec
 from atmora.operators.snapshot import latest_documents
 from atmora.plans import pipeline
-from atmora.sources.landing import _exists, land, read_landing
+from atmora.sources.landing import _exists, incoming_dates, land, read_landing
 
 FETCH_SCHEMA = (
     "fetch_id bigint, feed string, location_id bigint, city_name string, run_date date, "
@@ -79,9 +79,8 @@ def refresh_handler(specs: Mapping[str, FeedSpec], root: str):
         if batch.isEmpty():
             return
         land(batch, landing_path)
-        spark = batch.sparkSession
-        touched = batch.select("run_date").distinct()
-        responses = read_landing(spark, landing_path).join(touched, "run_date", "left_semi")
+        touched = incoming_dates(batch)
+        responses = read_landing(batch.sparkSession, landing_path, touched)
         pipeline.rebuild(responses, specs, root)
 
     return handle
@@ -107,8 +106,8 @@ def snapshot_handler(table: str):
         spark = batch.sparkSession
         candidates = latest_documents(batch).select(*SNAPSHOT_COLUMNS)
         if _exists(spark, table):
-            touched = candidates.select("run_date").distinct()
-            stored = spark.read.parquet(table).join(touched, "run_date", "left_semi").select(*SNAPSHOT_COLUMNS)
+            touched = incoming_dates(batch)
+            stored = spark.read.parquet(table).where(F.col("run_date").isin(touched)).select(*SNAPSHOT_COLUMNS)
             candidates = candidates.unionByName(stored)
         merged = (
             latest_documents(candidates.withColumn("status_code", F.lit(200)))
@@ -149,10 +148,10 @@ def failures_handler(root: str):
             (F.col("status_code") != 200).alias("failed"),
         ).withColumn("day", F.to_date("hour")).distinct()
         seen.write.mode("append").partitionBy("day").parquet(seen_path)
-        touched = seen.select("day").distinct()
+        touched = sorted(r[0] for r in seen.select("day").distinct().collect())
         counts = (
             spark.read.parquet(seen_path)
-            .join(touched, "day", "left_semi")
+            .where(F.col("day").isin(touched))
             .groupBy("day", "feed", "hour")
             .agg(
                 F.count_distinct(F.when(F.col("failed"), F.col("fetch_id"))).alias("failures"),
