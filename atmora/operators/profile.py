@@ -9,7 +9,8 @@ index ``floor((n - 1) * q + 0.5)``.  They are computed without ranking rows:
 values are counted first (a partial aggregate, so repeated readings collapse on
 the map side), then a running sum over the *distinct values* of each group
 finds the value whose cumulative count passes the index.  Only distinct values
-meet in a window partition, never all rows of a group.
+meet in a window partition, never all rows of a group, and the other
+statistics are derived from the same counts, so the input is read once.
 """
 
 from __future__ import annotations
@@ -33,45 +34,54 @@ def measures_long(silver: DataFrame, by: Sequence[str], measures: Sequence[str]
     return silver.select(*by, F.inline(cells))
 
 
-def exact_quartiles(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Nearest-rank quartiles per ``keys`` of the non-null ``value`` column."""
-    counted = long.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+def value_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per ``keys`` and value (null values included): a partial aggregate."""
+    return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def summary_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """count, null_count, mean, std, min, quartiles and max from value counts.
+
+    Every statistic comes from the (small) table of distinct values and their
+    counts, so the data behind it is read once.  The mean comes first (window
+    sums over the group) and the variance is then summed around it, the
+    numerically stable two-pass form.  Quartiles follow the nearest rule via
+    the running count over ascending values.
+    """
+    keys = list(keys)
     group = Window.partitionBy(*keys)
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
+    running = group.orderBy(F.col("value").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.col("value").isNotNull()
+    n_values = F.sum(F.when(present, F.col("cnt"))).over(group)
+    total = F.sum(F.when(present, F.col("value") * F.col("cnt"))).over(group)
+    ranked = counts.select(
         *keys,
         "value",
-        F.sum("cnt").over(running).alias("cum"),
-        F.sum("cnt").over(group).alias("n"),
+        "cnt",
+        F.when(present, F.sum(F.when(present, F.col("cnt"))).over(running)).alias("cum"),
+        n_values.alias("n"),
+        (total / n_values).alias("mu"),
     )
     picks = []
     for name, q in QUARTILES:
         index = F.floor((F.col("n") - 1) * F.lit(q) + F.lit(0.5))
         picks.append(F.min(F.when(F.col("cum") > index, F.col("value"))).alias(name))
-    return ranked.groupBy(*keys).agg(*picks)
-
-
-def summary_statistics(
-    silver: DataFrame, by: Sequence[str] = ("run_date",), measures: Sequence[str] = PROFILE_MEASURES
-) -> DataFrame:
-    """count, null_count, mean, std, min, q25, q50, q75, max per ``by`` and measure."""
-    keys = [*by, "measure"]
-    long = measures_long(silver, by, measures)
-    moments = long.groupBy(*keys).agg(
-        F.count("value").alias("count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    squares = F.sum(F.when(present, F.col("cnt") * (F.col("value") - F.col("mu")) * (F.col("value") - F.col("mu"))))
+    stats = ranked.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(~present, F.col("cnt"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.first("mu", ignorenulls=True).alias("mean"),
+        squares.alias("_ss"),
         F.min("value").alias("min"),
+        *picks,
         F.max("value").alias("max"),
     )
-    quartiles = exact_quartiles(long, keys)
-    return moments.join(quartiles, keys, "left").select(
+    return stats.select(
         *keys,
         "count",
         "null_count",
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        F.when(F.col("count") > 0, F.col("mean")).alias("mean"),
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
         "min",
         "q25",
         "q50",
@@ -80,6 +90,14 @@ def summary_statistics(
     )
 
 
+def summary_statistics(
+    silver: DataFrame, by: Sequence[str] = ("run_date",), measures: Sequence[str] = PROFILE_MEASURES
+) -> DataFrame:
+    """count, null_count, mean, std, min, q25, q50, q75, max per ``by`` and measure."""
+    keys = [*by, "measure"]
+    return summary_from_counts(value_counts(measures_long(silver, by, measures), keys), keys)
+
+
 def approx_quartiles(
     silver: DataFrame,
     by: Sequence[str] = ("run_date",),
