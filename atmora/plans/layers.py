@@ -127,10 +127,20 @@ def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], roo
     return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
 
 
-def write_silver(silver: DataFrame, root: str, dates=None) -> DataFrame:
-    """Write silver rows by run date and return the written dates read back."""
+def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace") -> DataFrame:
+    """Write silver rows by run date and return the written dates read back.
+
+    ``mode="replace"`` (the default) makes a rerun of a date idempotent.
+    ``mode="append"`` adds the rows to what the date already holds, so k runs
+    of one date hold k copies, as when every run adds its own file.
+    """
     path = f"{root}/silver"
-    _write_by_date(silver, path, dates=dates)
+    if mode == "append":
+        silver.write.mode("append").partitionBy("run_date").parquet(path)
+    elif mode == "replace":
+        _write_by_date(silver, path, dates=dates)
+    else:
+        raise ValueError(f"unknown silver write mode: {mode}")
     present = silver.select("run_date").distinct()
     return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
 
