@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmora.feeds import load_feed_specs
-from atmora.operators import align, flatten, forecasts, profile, regression, reports, requests, snapshot
+from atmora.operators import align, flatten, forecasts, polling, profile, regression, reports, requests, snapshot
 from atmora.plans import layers, pipeline
 from atmora.session import store_root
 from atmora.sources import landing, tables
@@ -213,6 +213,14 @@ def landing_status_counts(spark: SparkSession, d: str) -> DataFrame:
     return requests.landing_status_counts(tables.fetches(spark, d))
 
 
+def poll_latency(spark: SparkSession, d: str) -> DataFrame:
+    return polling.poll_latency(tables.fetches(spark, d))
+
+
+def fetch_frequency(spark: SparkSession, d: str) -> DataFrame:
+    return polling.fetch_frequency(tables.fetches(spark, d))
+
+
 def feed_coverage(spark: SparkSession, d: str) -> DataFrame:
     return requests.feed_coverage(tables.locations(spark, d), tables.fetches(spark, d), _specs(spark, d))
 

@@ -315,3 +315,19 @@ SELECT run_date, 'precipitation' AS report, count(DISTINCT coalesce(CAST(precipi
 UNION ALL SELECT run_date, 'wind', count(DISTINCT {_WIND}) FROM silver GROUP BY run_date
 UNION ALL SELECT run_date, 'hourly_patterns', count(DISTINCT hour(time)) FROM silver GROUP BY run_date
 UNION ALL SELECT run_date, 'humidity_df', count(DISTINCT {_TEMP}) FROM silver GROUP BY run_date""")
+
+POLL_LATENCY_SQL = """
+SELECT run_date, feed, count(*) AS responses,
+       avg(epoch(fetched_at - scheduled_at)) AS mean_fetch_delay_s, max(epoch(fetched_at - scheduled_at)) AS max_fetch_delay_s,
+       avg(epoch(landed_at - fetched_at)) AS mean_landing_delay_s, max(epoch(landed_at - fetched_at)) AS max_landing_delay_s,
+       count(*) FILTER (WHERE CAST(landed_at AS DATE) > CAST(fetched_at AS DATE)) AS landed_next_day
+FROM (SELECT DISTINCT fetch_id, run_date, feed, scheduled_at, fetched_at, landed_at FROM fetches)
+GROUP BY run_date, feed"""
+
+FETCH_FREQUENCY_SQL = """
+SELECT run_date, feed, city_name, responses, succeeded, first_fetched_at, last_fetched_at,
+       responses / sum(responses) OVER (PARTITION BY run_date, feed) AS share
+FROM (SELECT run_date, feed, city_name, count(*) AS responses, count(*) FILTER (WHERE status_code = 200) AS succeeded,
+             min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+      FROM (SELECT DISTINCT fetch_id, run_date, feed, city_name, fetched_at, status_code FROM fetches)
+      GROUP BY run_date, feed, city_name)"""

@@ -45,6 +45,8 @@ CASES = [
     (jobs.streaming_latest_snapshot, R.STREAMING_LATEST_SNAPSHOT_SQL),
     (jobs.streaming_fetch_failures, R.STREAMING_FETCH_FAILURES_SQL),
     (jobs.gold_reports, R.GOLD_REPORT_ROWS_SQL),
+    (jobs.poll_latency, R.POLL_LATENCY_SQL),
+    (jobs.fetch_frequency, R.FETCH_FREQUENCY_SQL),
 ]
 
 
