@@ -60,3 +60,10 @@ TEMP_HUMIDITY_CORRELATIONS = (
 
 # Predictors of the PM2.5 regression, in coefficient order after the intercept.
 REGRESSION_TERMS = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m")
+
+# The silver table, in column order.
+SILVER_SCHEMA = (
+    "run_date date, time timestamp_ntz, temperature_2m double, relative_humidity_2m bigint, "
+    "precipitation double, wind_speed_10m double, wind_direction_10m bigint, city_name string, "
+    "pm10 double, pm2_5 double, carbon_monoxide double, nitrogen_dioxide double, ozone double"
+)

@@ -166,10 +166,11 @@ def data_profile(spark: SparkSession, d: str) -> DataFrame:
     root = _store(spark, "data_profile", d)
     silver = layers.write_silver(_silver(spark, d), root)
     layers._write_by_date(profile.summary_statistics(silver), f"{root}/profile/summary_statistics")
-    layers._write_by_date(profile.data_profile(silver), f"{root}/profile/data_profile")
+    built = profile.data_profile(silver)
+    layers._write_by_date(built, f"{root}/profile/data_profile")
     dates = silver.select("run_date").distinct()
     return (
-        spark.read.parquet(f"{root}/profile/data_profile")
+        layers.read_written(spark, f"{root}/profile/data_profile", built.schema)
         .join(dates, "run_date", "left_semi")
         .select("run_date", "records", "columns", "days", "total_nulls", "completeness_pct")
     )

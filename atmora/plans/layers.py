@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.columns import SILVER_COLUMNS
+from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
 from atmora.feeds import FeedSpec
 from atmora.operators import reports
 from atmora.operators.align import join_feeds, to_silver
@@ -87,6 +87,20 @@ def _write_by_date(df: DataFrame, path: str, fmt: str = "parquet", dates=None, *
         _clear_dates(df, path, fmt, stale, options)
 
 
+def read_written(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a layer back with the schema it was written with.
+
+    An explicit schema keeps the read valid when a write produced no files
+    (a date with no rows), where inference would fail.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.format(fmt).load(path)
+
+
 def bronze_path(root: str, feed: str) -> str:
     return f"{root}/bronze/{feed}"
 
@@ -111,7 +125,7 @@ def build_bronze(
         _write_by_date(rows, path, dates=dates)
         cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
         present = parsed.select("run_date").distinct()
-        out[name] = spark.read.parquet(path).join(present, "run_date", "left_semi").select(*cols)
+        out[name] = read_written(spark, path, rows.schema).join(present, "run_date", "left_semi").select(*cols)
     return out
 
 
@@ -124,7 +138,11 @@ def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], roo
     path = f"{root}/silver"
     _write_by_date(silver, path, dates=dates)
     present = frames[0].select("run_date").distinct()
-    return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
+    return (
+        read_written(silver.sparkSession, path, SILVER_SCHEMA)
+        .join(present, "run_date", "left_semi")
+        .select("run_date", *SILVER_COLUMNS)
+    )
 
 
 def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace") -> DataFrame:
@@ -142,7 +160,11 @@ def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace"
     else:
         raise ValueError(f"unknown silver write mode: {mode}")
     present = silver.select("run_date").distinct()
-    return silver.sparkSession.read.parquet(path).join(present, "run_date", "left_semi").select("run_date", *SILVER_COLUMNS)
+    return (
+        read_written(silver.sparkSession, path, SILVER_SCHEMA)
+        .join(present, "run_date", "left_semi")
+        .select("run_date", *SILVER_COLUMNS)
+    )
 
 
 def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
@@ -162,8 +184,7 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
         )
         _write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
         written = (
-            spark.read.option("header", "true")
-            .csv(path)
+            read_written(spark, path, report.schema, fmt="csv", header="true")
             .join(present, "run_date", "left_semi")
             .groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -176,8 +197,11 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     return out
 
 
-def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.option("header", "true").csv(f"{root}/gold/{name}")
+def read_report(spark: SparkSession, root: str, name: str, silver_schema=SILVER_SCHEMA) -> DataFrame:
+    """A stored report with its typed columns and ``run_date``."""
+    build = {n: b for n, b, _ in REPORTS}[name]
+    schema = build(spark.createDataFrame([], silver_schema)).schema
+    return read_written(spark, f"{root}/gold/{name}", schema, fmt="csv", header="true")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

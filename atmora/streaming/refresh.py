@@ -27,10 +27,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.columns import SILVER_COLUMNS
+from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
 from atmora.feeds import FeedSpec
 from atmora.operators.snapshot import latest_documents
 from atmora.plans import pipeline
+from atmora.plans.layers import read_written
 from atmora.sources.landing import _exists, incoming_dates, land, read_landing
 
 FETCH_SCHEMA = (
@@ -39,6 +40,11 @@ FETCH_SCHEMA = (
     "status_code int, request_url string, body string"
 )
 SNAPSHOT_COLUMNS = ("run_date", "feed", "city_name", "fetch_id", "location_id", "fetched_at", "body")
+SNAPSHOT_SCHEMA = (
+    "feed string, city_name string, fetch_id bigint, location_id bigint, fetched_at timestamp_ntz, body string, run_date date"
+)
+SEEN_SCHEMA = "feed string, hour timestamp_ntz, fetch_id bigint, failed boolean, day date"
+FAILURES_SCHEMA = "feed string, hour timestamp_ntz, failures bigint, responses bigint, day date"
 
 
 def response_stream(
@@ -89,7 +95,7 @@ def refresh_handler(specs: Mapping[str, FeedSpec], root: str):
 def refresh(stream: DataFrame, specs: Mapping[str, FeedSpec], root: str, checkpoint: str | None = None) -> DataFrame:
     """Run the refresh over everything available in ``stream``; return all silver rows."""
     _run(stream, refresh_handler(specs, root), checkpoint or f"{root}/_checkpoints/refresh", "atmora_refresh")
-    return stream.sparkSession.read.parquet(f"{root}/silver").select("run_date", *SILVER_COLUMNS)
+    return read_written(stream.sparkSession, f"{root}/silver", SILVER_SCHEMA).select("run_date", *SILVER_COLUMNS)
 
 
 def refresh_from_table(spark: SparkSession, folder: str, pattern: str, specs: Mapping[str, FeedSpec], root: str) -> DataFrame:
@@ -107,7 +113,9 @@ def snapshot_handler(table: str):
         candidates = latest_documents(batch).select(*SNAPSHOT_COLUMNS)
         if _exists(spark, table):
             touched = incoming_dates(batch)
-            stored = spark.read.parquet(table).where(F.col("run_date").isin(touched)).select(*SNAPSHOT_COLUMNS)
+            stored = (
+                read_written(spark, table, SNAPSHOT_SCHEMA).where(F.col("run_date").isin(touched)).select(*SNAPSHOT_COLUMNS)
+            )
             candidates = candidates.unionByName(stored)
         merged = (
             latest_documents(candidates.withColumn("status_code", F.lit(200)))
@@ -123,7 +131,7 @@ def snapshot(stream: DataFrame, root: str, checkpoint: str | None = None) -> Dat
     """Maintain the latest successful response per run date, feed and place."""
     table = f"{root}/snapshot"
     _run(stream, snapshot_handler(table), checkpoint or f"{root}/_checkpoints/snapshot", "atmora_snapshot")
-    return stream.sparkSession.read.parquet(table).select(*SNAPSHOT_COLUMNS)
+    return read_written(stream.sparkSession, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_from_table(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:
@@ -150,7 +158,7 @@ def failures_handler(root: str):
         seen.write.mode("append").partitionBy("day").parquet(seen_path)
         touched = sorted(r[0] for r in seen.select("day").distinct().collect())
         counts = (
-            spark.read.parquet(seen_path)
+            read_written(spark, seen_path, SEEN_SCHEMA)
             .where(F.col("day").isin(touched))
             .groupBy("day", "feed", "hour")
             .agg(
@@ -168,7 +176,7 @@ def failures(stream: DataFrame, root: str, checkpoint: str | None = None) -> Dat
     """Failed and total responses per feed and hour of fetch time, hours with failures only."""
     _run(stream, failures_handler(root), checkpoint or f"{root}/_checkpoints/failures", "atmora_failures")
     return (
-        stream.sparkSession.read.parquet(f"{root}/failures")
+        read_written(stream.sparkSession, f"{root}/failures", FAILURES_SCHEMA)
         .where(F.col("failures") > 0)
         .select("feed", F.col("hour").cast("timestamp_ntz").alias("hour"), "failures", "responses")
     )
