@@ -74,14 +74,21 @@ def silver_from_rows(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:
 
 
 def unmatched_rows(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:
-    """Current rows of either feed that have no partner hour in the other."""
+    """Current rows of either feed that have no partner hour in the other.
+
+    One full outer join on the silver key finds both sides' orphans in a
+    single pass; each side is built once.
+    """
     keys = list(JOIN_KEYS)
-    w = latest_fetch_rows(weather_rows.select(*keys, "fetch_id", "fetched_at"))
-    a = latest_fetch_rows(air_rows.select(*keys, "fetch_id", "fetched_at"))
-    left = w.join(a.select(*keys), keys, "left_anti").select(
-        F.lit("weather_data").alias("side"), *keys, "fetch_id"
+    w = latest_fetch_rows(weather_rows.select(*keys, "fetch_id", "fetched_at")).select(
+        *keys, F.col("fetch_id").alias("w_fetch")
+    )
+    a = latest_fetch_rows(air_rows.select(*keys, "fetch_id", "fetched_at")).select(
+        *keys, F.col("fetch_id").alias("a_fetch")
     )
-    right = a.join(w.select(*keys), keys, "left_anti").select(
-        F.lit("air_quality_data").alias("side"), *keys, "fetch_id"
+    both = w.join(a, keys, "full_outer").where(F.col("w_fetch").isNull() | F.col("a_fetch").isNull())
+    return both.select(
+        F.when(F.col("a_fetch").isNull(), F.lit("weather_data")).otherwise(F.lit("air_quality_data")).alias("side"),
+        *keys,
+        F.coalesce("w_fetch", "a_fetch").alias("fetch_id"),
     )
-    return left.unionByName(right)
