@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
@@ -62,14 +63,23 @@ def response_stream(
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    query = (
+def start(stream: DataFrame, handler, checkpoint: str, name: str, **trigger) -> StreamingQuery:
+    """Start ``handler`` over ``stream``; ``trigger`` as in ``DataStreamWriter.trigger``.
+
+    For a long-running refresh pass e.g. ``processingTime="1 hour"`` and keep
+    the returned query; the default consumes what is available and stops.
+    """
+    return (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+    query = start(stream, handler, checkpoint, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
