@@ -41,3 +41,12 @@ def strict_hour_stamp(col: str | Column, what: str = "time") -> Column:
     ).otherwise(
         F.raise_error(F.concat(F.lit(f"{what} is not an hour stamp: '"), F.coalesce(col, F.lit("NULL")), F.lit("'")))
     ).cast("timestamp_ntz")
+
+
+def wall_clock_hour(col: str | Column) -> Column:
+    """The time stamp truncated to its hour, as ``timestamp_ntz``.
+
+    Built from the wall-clock fields, so no session time zone is involved.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

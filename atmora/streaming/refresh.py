@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
+from atmora.functions.timestamps import wall_clock_hour
 from atmora.feeds import FeedSpec
 from atmora.operators.snapshot import latest_documents
 from atmora.plans import pipeline
@@ -161,7 +162,7 @@ def failures_handler(root: str):
         spark = batch.sparkSession
         seen = batch.select(
             "feed",
-            F.date_trunc("HOUR", F.col("fetched_at")).cast("timestamp_ntz").alias("hour"),
+            wall_clock_hour("fetched_at").alias("hour"),
             "fetch_id",
             (F.col("status_code") != 200).alias("failed"),
         ).withColumn("day", F.to_date("hour")).distinct()
