@@ -9,7 +9,9 @@ to those of the incoming dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from atmora.operators.requests import rejected_counts
@@ -94,9 +96,15 @@ def land(fetches: DataFrame, path: str) -> DataFrame:
 
 
 def land_or_fail(fetches: DataFrame, path: str) -> DataFrame:
-    """Land ``fetches``, then fail if any response was rejected, as a scheduled run does."""
-    landed = land(fetches, path)
-    rejected = rejected_counts(fetches)
-    if not rejected.isEmpty():
-        raise RejectedResponses("some responses had a status other than 200", landed, rejected)
+    """Land ``fetches``, then fail if any response was rejected, as a scheduled run does.
+
+    Rejections are counted by an ``Observation`` on the landing pass itself,
+    so detecting them costs no extra scan; the per-status counts carried by
+    the error are computed only when asked for.
+    """
+    seen = Observation(f"landing-{uuid.uuid4().hex[:8]}")
+    observed = fetches.observe(seen, F.count_if(F.col("status_code") != 200).alias("rejected"))
+    landed = land(observed, path)
+    if seen.get["rejected"]:
+        raise RejectedResponses("some responses had a status other than 200", landed, rejected_counts(fetches))
     return landed
