@@ -7,10 +7,10 @@ and completeness.
 Exact quartiles use the *nearest* rule: the sorted non-null value at zero-based
 index ``floor((n - 1) * q + 0.5)``.  They are computed without ranking rows:
 values are counted first (a partial aggregate, so repeated readings collapse on
-the map side), then a running sum over the *distinct values* of each group
-finds the value whose cumulative count passes the index.  Only distinct values
-meet in a window partition, never all rows of a group, and the other
-statistics are derived from the same counts, so the input is read once.
+the map side); bucket counts then locate the bucket holding each rank, and only
+that bucket's distinct values are ranked.  No window partition holds more than
+the buckets of one group or the values of one bucket, and the other statistics
+come from the same counts, so the input is read once.
 """
 
 from __future__ import annotations
@@ -39,63 +39,114 @@ def value_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def summary_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """count, null_count, mean, std, min, quartiles and max from value counts.
+def nearest_rank_quartiles(present: DataFrame, groups: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """Exact nearest-rank quartiles from value counts, with bounded windows.
+
+    ``present`` holds (keys, value, cnt) for non-null values; ``groups`` holds
+    (keys, count, min, max).  Selection runs in two steps so that no window
+    partition grows with the data:
 
-    Every statistic comes from the (small) table of distinct values and their
-    counts, so the data behind it is read once.  The mean comes first (window
-    sums over the group) and the variance is then summed around it, the
-    numerically stable two-pass form.  Quartiles follow the nearest rule via
-    the running count over ascending values.
+    1. values fall into at most ``buckets`` equal-width buckets per group; a
+       running sum over the bucket counts (at most ``buckets`` rows per group)
+       finds the bucket that holds each quartile's rank;
+    2. only the values of that bucket are ranked, offset by the count of all
+       values below it.
     """
     keys = list(keys)
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(F.col("value").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    present = F.col("value").isNotNull()
-    n_values = F.sum(F.when(present, F.col("cnt"))).over(group)
-    total = F.sum(F.when(present, F.col("value") * F.col("cnt"))).over(group)
-    ranked = counts.select(
+    spread = F.col("max") - F.col("min")
+    bucket = F.when(
+        spread > 0, F.least(F.lit(buckets - 1), F.floor((F.col("value") - F.col("min")) / spread * buckets))
+    ).otherwise(F.lit(0))
+    targets = groups.where(F.col("count") > 0).select(
         *keys,
-        "value",
-        "cnt",
-        F.when(present, F.sum(F.when(present, F.col("cnt"))).over(running)).alias("cum"),
-        n_values.alias("n"),
-        (total / n_values).alias("mu"),
-    )
-    picks = []
-    for name, q in QUARTILES:
-        index = F.floor((F.col("n") - 1) * F.lit(q) + F.lit(0.5))
-        picks.append(F.min(F.when(F.col("cum") > index, F.col("value"))).alias(name))
-    squares = F.sum(F.when(present, F.col("cnt") * (F.col("value") - F.col("mu")) * (F.col("value") - F.col("mu"))))
-    stats = ranked.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum(F.when(~present, F.col("cnt"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.first("mu", ignorenulls=True).alias("mean"),
-        squares.alias("_ss"),
+        "min",
+        "max",
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("q"), F.floor((F.col("count") - 1) * F.lit(p) + F.lit(0.5)).alias("k"))
+                for name, p in QUARTILES
+            ]
+        ).alias("ranks"),
+    )
+    tagged = present.join(targets.select(*keys, "min", "max"), keys).select(
+        *keys, "value", "cnt", bucket.cast("int").alias("bucket")
+    )
+    per_bucket = tagged.groupBy(*keys, "bucket").agg(F.sum("cnt").alias("bcnt"))
+    upto = F.sum("bcnt").over(
+        Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    cum = per_bucket.select(*keys, "bucket", "bcnt", upto.alias("upto"))
+    chosen = (
+        cum.join(targets.select(*keys, F.explode("ranks").alias("r")), keys)
+        .where((F.col("upto") - F.col("bcnt") <= F.col("r.k")) & (F.col("r.k") < F.col("upto")))
+        .select(*keys, "bucket", F.col("r.q").alias("q"), F.col("r.k").alias("k"), (F.col("upto") - F.col("bcnt")).alias("below"))
+    )
+    within = Window.partitionBy(*keys, "q").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tagged.join(chosen, [*keys, "bucket"]).select(
+        *keys, "q", "k", "value", (F.col("below") + F.sum("cnt").over(within)).alias("cum")
+    )
+    picked = ranked.where(F.col("cum") > F.col("k")).groupBy(*keys, "q").agg(F.min("value").alias("v"))
+    return picked.groupBy(*keys).agg(
+        *[F.min(F.when(F.col("q") == F.lit(name), F.col("v"))).alias(name) for name, _ in QUARTILES]
+    )
+
+
+def summary_from_counts(counts: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """count, null_count, mean, std, min, quartiles and max from value counts.
+
+    Every statistic comes from the table of distinct values and their
+    counts, so the data behind it is read once.  Per-group totals are plain
+    aggregates; the variance is summed around the mean in a second
+    aggregate (the numerically stable two-pass form); quartiles come from
+    ``nearest_rank_quartiles``.
+    """
+    keys = list(keys)
+    # The counts feed four aggregates and joins; materialize them once (they
+    # are one row per distinct value, far smaller than the data behind them).
+    counts = counts.checkpoint(eager=True)
+    present_value = F.col("value").isNotNull()
+    groups = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present_value, F.col("cnt"))), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(~present_value, F.col("cnt"))), F.lit(0)).cast("bigint").alias("null_count"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum(F.when(present_value, F.col("cnt")))).alias("mean"),
         F.min("value").alias("min"),
-        *picks,
         F.max("value").alias("max"),
     )
-    return stats.select(
-        *keys,
-        "count",
-        "null_count",
-        F.when(F.col("count") > 0, F.col("mean")).alias("mean"),
-        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
-        "min",
-        "q25",
-        "q50",
-        "q75",
-        "max",
+    present = counts.where(present_value)
+    deviation = F.col("value") - F.col("mean")
+    spread = (
+        present.join(groups.select(*keys, "mean"), keys)
+        .groupBy(*keys)
+        .agg(F.sum(F.col("cnt") * deviation * deviation).alias("_ss"))
+    )
+    quartiles = nearest_rank_quartiles(present, groups, keys, buckets)
+    return (
+        groups.join(spread, keys, "left")
+        .join(quartiles, keys, "left")
+        .select(
+            *keys,
+            "count",
+            "null_count",
+            F.when(F.col("count") > 0, F.col("mean")).alias("mean"),
+            F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+            "min",
+            "q25",
+            "q50",
+            "q75",
+            "max",
+        )
     )
 
 
 def summary_statistics(
-    silver: DataFrame, by: Sequence[str] = ("run_date",), measures: Sequence[str] = PROFILE_MEASURES
+    silver: DataFrame,
+    by: Sequence[str] = ("run_date",),
+    measures: Sequence[str] = PROFILE_MEASURES,
+    buckets: int = 4096,
 ) -> DataFrame:
     """count, null_count, mean, std, min, q25, q50, q75, max per ``by`` and measure."""
     keys = [*by, "measure"]
-    return summary_from_counts(value_counts(measures_long(silver, by, measures), keys), keys)
+    return summary_from_counts(value_counts(measures_long(silver, by, measures), keys), keys, buckets)
 
 
 def approx_quartiles(

@@ -144,3 +144,20 @@ def test_date_range_counts_whole_days(spark):
     rows = [(D, t, None, None, None, None, None, "X", None, None, None, None, None) for t in times]
     [row] = profile.date_range_days(spark.createDataFrame(rows, SILVER_SCHEMA)).collect()
     assert row["days"] == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 3, 4096])
+def test_quartiles_do_not_depend_on_bucketing(spark, buckets):
+    import random
+
+    rng = random.Random(7)
+    values = [round(rng.gauss(20, 8), 1) for _ in range(400)] + [5.0] * 50 + [None] * 9
+    rows = [(D, dt.datetime(2026, 3, 1), v, None, None, None, None, "X", None, None, None, None, None) for v in values]
+    df = spark.createDataFrame(rows, SILVER_SCHEMA)
+    stats = {r["measure"]: r for r in profile.summary_statistics(df, buckets=buckets).collect()}
+    t = stats["temperature_2m"]
+    present = sorted(v for v in values if v is not None)
+    n = len(present)
+    for name, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        assert t[name] == present[int((n - 1) * q + 0.5)]
+    assert (t["count"], t["null_count"], t["min"], t["max"]) == (n, 9, present[0], present[-1])
