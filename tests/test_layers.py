@@ -12,7 +12,7 @@ from atmora.feeds import load_feed_specs
 from atmora.operators import align
 from atmora.plans import jobs, layers, pipeline
 from atmora.sources import landing, tables
-from support import duckdb_rows, rows_match
+from support import duckdb_rows
 
 
 @pytest.fixture()

@@ -1,9 +1,6 @@
 """Document trees, silver write modes and joining more than two feeds."""
 
 import datetime as dt
-import os
-
-from pyspark.sql import functions as F
 
 from atmora.feeds import load_feed_specs
 from atmora.operators import align
