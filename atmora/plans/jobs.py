@@ -263,8 +263,8 @@ def bronze_air_quality(spark: SparkSession, d: str) -> DataFrame:
 def landing_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Land status-200 responses; the run fails after the write if any was rejected.
 
-    The failure is part of the contract of a run; this analysis returns the
-    landed rows that the failed run leaves behind.
+    A run with rejected responses ends in failure after its write; this
+    analysis returns the landed rows that such a run leaves behind.
     """
     path = f"{_store(spark, 'landing_ingest', d)}/landing"
     try:
