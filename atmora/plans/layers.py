@@ -197,6 +197,23 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     return out
 
 
+def _for_dates(df: DataFrame, dates) -> DataFrame:
+    return df if dates is None else df.where(F.col("run_date").isin(list(dates)))
+
+
+def read_bronze(spark: SparkSession, root: str, spec: FeedSpec, dates=None) -> DataFrame:
+    """Stored bronze rows of one feed, pruned to ``dates`` (partition filter) when given."""
+    columns = ", ".join(f"`{n}` {t}" for n, t in spec.typed_indicators)
+    schema = f"city_name string, location_id bigint, fetch_id bigint, time string, {columns}, run_date date"
+    df = _for_dates(read_written(spark, bronze_path(root, spec.name), schema), dates)
+    return df.select("run_date", "city_name", "location_id", "fetch_id", "time", *[n for n, _ in spec.typed_indicators])
+
+
+def read_silver(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Stored silver rows, pruned to ``dates`` (partition filter) when given."""
+    return _for_dates(read_written(spark, f"{root}/silver", SILVER_SCHEMA), dates).select("run_date", *SILVER_COLUMNS)
+
+
 def read_report(spark: SparkSession, root: str, name: str, silver_schema=SILVER_SCHEMA) -> DataFrame:
     """A stored report with its typed columns and ``run_date``."""
     build = {n: b for n, b, _ in REPORTS}[name]

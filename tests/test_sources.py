@@ -77,3 +77,35 @@ def test_join_compares_time_strings_exactly(spark):
     except Exception as err:
         raised = "not an hour stamp" in str(err)
     assert raised
+
+
+def test_default_feeds_round_trip(spark):
+    from atmora.feeds import DEFAULT_FEEDS, feeds_frame
+
+    specs = load_feed_specs(feeds_frame(spark))
+    assert list(specs.values()) == list(DEFAULT_FEEDS)
+    assert specs["weather_data"].typed_indicators[1] == ("relative_humidity_2m", "bigint")
+
+
+def test_layer_readers_prune_by_date(spark, small, tmp_path):
+    from atmora.plans import pipeline
+
+    root = str(tmp_path / "store")
+    specs = load_feed_specs(tables.feeds(spark, small))
+    silver = pipeline.rebuild(tables.fetches(spark, small), specs, root)
+    days = sorted({r["run_date"] for r in silver.select("run_date").distinct().collect()})
+    stored = layers.read_silver(spark, root, days[:2])
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in silver.collect() if r["run_date"] in days[:2])
+    files = stored.inputFiles()
+    assert files and all(any(f"run_date={d}" in f for d in days[:2]) for f in files)
+    bronze = layers.read_bronze(spark, root, specs["weather_data"])
+    assert bronze.columns[:5] == ["run_date", "city_name", "location_id", "fetch_id", "time"]
+    assert bronze.count() > 0
+    wind = layers.read_report(spark, root, "wind")
+    assert wind.count() == sum(1 for _ in reports_rows(silver))
+
+
+def reports_rows(silver):
+    from atmora.operators import reports
+
+    return reports.wind_effect(silver).collect()
