@@ -96,8 +96,14 @@ def test_layer_readers_prune_by_date(spark, small, tmp_path):
     days = sorted({r["run_date"] for r in silver.select("run_date").distinct().collect()})
     stored = layers.read_silver(spark, root, days[:2])
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in silver.collect() if r["run_date"] in days[:2])
-    files = stored.inputFiles()
-    assert files and all(any(f"run_date={d}" in f for d in days[:2]) for f in files)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    [scan] = [line for line in text.split("\n") if "PartitionFilters" in line]
+    partition_filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert f"IN ({days[0]},{days[1]})" in partition_filters
     bronze = layers.read_bronze(spark, root, specs["weather_data"])
     assert bronze.columns[:5] == ["run_date", "city_name", "location_id", "fetch_id", "time"]
     assert bronze.count() > 0
