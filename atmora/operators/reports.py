@@ -82,6 +82,48 @@ def temperature_effect(silver: DataFrame, by: Sequence[str] = RUN, null_label: s
     return grouped_means(silver, by, ("temp_category", temp_category(null_label=null_label)), TEMPERATURE_MEANS)
 
 
+REPORT_KEYS = {
+    "precipitation": ("has_precipitation", PRECIPITATION_MEANS),
+    "wind": ("wind_category", WIND_MEANS),
+    "hourly_patterns": ("hour", HOURLY_MEANS),
+    "humidity_df": ("temp_category", TEMPERATURE_MEANS),
+}
+
+
+def report_suite(silver: DataFrame, by: Sequence[str] = RUN, materialize=None) -> dict[str, DataFrame]:
+    """The four reports from one aggregation pass over silver.
+
+    ``GROUPING SETS`` computes the groups of all four category keys in a
+    single partial aggregation; each report is then a filter and projection
+    of that (small) result, picked by ``grouping()``.  ``materialize``, when
+    given, is applied to the combined result once (e.g. a checkpoint) so that
+    using several reports does not repeat the pass.  Returns report name ->
+    DataFrame with the same rows and columns as the single-report functions.
+    """
+    keys = {
+        "has_precipitation": has_precipitation(),
+        "wind_category": wind_category(),
+        "hour": hour_of_day(),
+        "temp_category": temp_category(),
+    }
+    measures = sorted({c for _, means in REPORT_KEYS.values() for _, c in means})
+    keyed = silver.select(*by, *[expr.alias(name) for name, expr in keys.items()], *measures)
+    sets = [[*by, name] for name in keys]
+    combined = keyed.groupingSets(sets, *by, *keys).agg(
+        *[F.avg(c).cast("double").alias(f"avg__{c}") for c in measures],
+        F.count(F.lit(1)).alias("count"),
+        *[F.grouping(name).alias(f"g__{name}") for name in keys],
+    )
+    if materialize is not None:
+        combined = materialize(combined)
+    out = {}
+    for report, (key, means) in REPORT_KEYS.items():
+        out[report] = combined.where(F.col(f"g__{key}") == 0).select(
+            *by, key, *[F.col(f"avg__{c}").alias(name) for name, c in means], "count"
+        )
+    return out
+
+
 def rain_improvement(silver: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """How much lower mean PM2.5 is in wet hours than in dry hours, in percent.
 

@@ -161,3 +161,23 @@ def test_quartiles_do_not_depend_on_bucketing(spark, buckets):
     for name, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
         assert t[name] == present[int((n - 1) * q + 0.5)]
     assert (t["count"], t["null_count"], t["min"], t["max"]) == (n, 9, present[0], present[-1])
+
+
+def test_report_suite_equals_single_reports(spark, odd):
+    from atmora.operators import align
+    from atmora.sources import tables
+    from support import rows_match
+
+    silver = align.silver_from_rows(tables.weather_rows(spark, odd), tables.air_rows(spark, odd))
+    for by in (("run_date",), ("run_date", "city_name")):
+        suite = reports.report_suite(silver, by)
+        singles = {
+            "precipitation": reports.precipitation_effect(silver, by),
+            "wind": reports.wind_effect(silver, by),
+            "hourly_patterns": reports.hourly_patterns(silver, by),
+            "humidity_df": reports.temperature_effect(silver, by),
+        }
+        for name, single in singles.items():
+            assert suite[name].columns == single.columns
+            assert suite[name].dtypes == single.dtypes
+            assert rows_match([tuple(r) for r in suite[name].collect()], [tuple(r) for r in single.collect()]) == []
