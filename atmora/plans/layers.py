@@ -116,7 +116,9 @@ def build_bronze(
     """
     spark = docs.sparkSession
     parsed = parse_documents(docs, specs)
-    parsed = parsed.drop("body", "fetches").checkpoint(eager=True)
+    # Keep what quarantine and flattening read (reason, time and typed
+    # arrays); the raw body and hourly text would double the checkpoint.
+    parsed = parsed.drop("body", "fetches", "_hourly").checkpoint(eager=True)
     _write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
     out = {}
     for name, spec in specs.items():
@@ -229,7 +231,9 @@ def build_bronze(
     """
     spark = docs.sparkSession
     parsed = parse_documents(docs, specs)
-    parsed = parsed.drop("body", "fetches").checkpoint(eager=True)
+    # Keep what quarantine and flattening read (reason, time and typed
+    # arrays); the raw body and hourly text would double the checkpoint.
+    parsed = parsed.drop("body", "fetches", "_hourly").checkpoint(eager=True)
     _write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
     out = {}
     for name, spec in specs.items():
