@@ -60,12 +60,17 @@ def current_air(air_rows: DataFrame) -> DataFrame:
 
 
 def to_silver(joined: DataFrame) -> DataFrame:
-    """Order the joined columns as silver and read ``time`` as a time stamp."""
-    return joined.select(
-        "run_date",
-        strict_hour_stamp("time").alias("time"),
-        *[c for c in SILVER_COLUMNS if c != "time"],
-    )
+    """Order the joined columns as silver and read ``time`` as a time stamp.
+
+    Only matched hours may be cast: an unmatched malformed hour must not fail
+    the job.  The cast therefore leaves through a one-row ``inline``, which
+    filters on ``time`` (such as the not-null filters Spark infers for a
+    later join on it) cannot cross; filters on the other columns still reach
+    the scans.
+    """
+    others = [c for c in SILVER_COLUMNS if c != "time"]
+    cast = F.inline(F.array(F.struct(strict_hour_stamp("time").alias("time"))))
+    return joined.select("run_date", *others, cast).select("run_date", "time", *others)
 
 
 def silver_from_rows(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:

@@ -42,6 +42,36 @@ def forecast_revision_spread(silver: DataFrame) -> DataFrame:
     return spread.where(F.col("runs") >= 2)
 
 
+def forecast_lead_error(silver: DataFrame, measures=("temperature_2m", "pm2_5")) -> DataFrame:
+    """How far earlier forecasts were from the newest one, by lead time.
+
+    Each silver row of an older run date is compared with the newest run
+    date's value for the same place and hour.  ``lead_days`` = calendar days
+    from the older run date to the forecast hour's date.  Per measure and
+    lead: pairs (both values non-null), mean and max absolute difference.
+    The newest series is a per (place, hour) aggregate, so the join reuses its
+    partitioning on (city_name, time).
+    """
+    newest = latest_forecast_series(silver).select(
+        "city_name", "time", F.col("run_date").alias("newest_run"), *[F.col(m).alias(f"ref_{m}") for m in measures]
+    )
+    older = silver.join(newest, ["city_name", "time"]).where(F.col("run_date") < F.col("newest_run"))
+    cells = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.abs(F.col(m) - F.col(f"ref_{m}")).alias("diff"))
+            for m in measures
+        ]
+    )
+    long = older.select(
+        F.date_diff(F.to_date("time"), F.col("run_date")).cast("int").alias("lead_days"), F.inline(cells)
+    )
+    return long.groupBy("measure", "lead_days").agg(
+        F.count("diff").alias("pairs"),
+        F.avg("diff").alias("mean_abs_revision"),
+        F.max("diff").alias("max_abs_revision"),
+    )
+
+
 def late_reruns(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:
     """Fetches made on a later calendar day than their run date.
 

@@ -191,6 +191,10 @@ def forecast_revision_spread(spark: SparkSession, d: str) -> DataFrame:
     return forecasts.forecast_revision_spread(_silver(spark, d))
 
 
+def forecast_lead_error(spark: SparkSession, d: str) -> DataFrame:
+    return forecasts.forecast_lead_error(_silver(spark, d))
+
+
 def late_reruns(spark: SparkSession, d: str) -> DataFrame:
     return forecasts.late_reruns(tables.weather_rows(spark, d), tables.air_rows(spark, d))
 

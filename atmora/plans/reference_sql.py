@@ -331,3 +331,17 @@ FROM (SELECT run_date, feed, city_name, count(*) AS responses, count(*) FILTER (
              min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
       FROM (SELECT DISTINCT fetch_id, run_date, feed, city_name, fetched_at, status_code FROM fetches)
       GROUP BY run_date, feed, city_name)"""
+
+FORECAST_LEAD_ERROR_SQL = _with_silver("""
+, newest AS (
+  SELECT city_name, time, run_date AS newest_run, temperature_2m AS ref_t, pm2_5 AS ref_p
+  FROM (SELECT *, row_number() OVER (PARTITION BY city_name, time ORDER BY run_date DESC) AS rn FROM silver) WHERE rn = 1)
+, older AS (
+  SELECT CAST(date_diff('day', s.run_date, CAST(s.time AS DATE)) AS INTEGER) AS lead_days,
+         abs(s.temperature_2m - n.ref_t) AS dt, abs(s.pm2_5 - n.ref_p) AS dp
+  FROM silver s JOIN newest n USING (city_name, time) WHERE s.run_date < n.newest_run)
+SELECT 'temperature_2m' AS measure, lead_days, count(dt) AS pairs, avg(dt) AS mean_abs_revision, max(dt) AS max_abs_revision
+FROM older GROUP BY lead_days
+UNION ALL
+SELECT 'pm2_5' AS measure, lead_days, count(dp) AS pairs, avg(dp) AS mean_abs_revision, max(dp) AS max_abs_revision
+FROM older GROUP BY lead_days""")

@@ -47,6 +47,7 @@ CASES = [
     (jobs.gold_reports, R.GOLD_REPORT_ROWS_SQL),
     (jobs.poll_latency, R.POLL_LATENCY_SQL),
     (jobs.fetch_frequency, R.FETCH_FREQUENCY_SQL),
+    (jobs.forecast_lead_error, R.FORECAST_LEAD_ERROR_SQL),
 ]
 
 

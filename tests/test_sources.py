@@ -115,3 +115,21 @@ def reports_rows(silver):
     from atmora.operators import reports
 
     return reports.wind_effect(silver).collect()
+
+
+def test_unmatched_bad_hours_never_reach_the_cast(spark):
+    keys = "run_date date, city_name string, time string"
+    d = dt.date(2026, 3, 1)
+    weather = spark.createDataFrame(
+        [(d, "X", "2026-03-01T05:00", 1.0, 50, 0.0, 2.0, 90), (d, "X", "2026-03-01 05:00", 1.0, 50, 0.0, 2.0, 90)],
+        f"{keys}, temperature_2m double, relative_humidity_2m bigint, precipitation double, wind_speed_10m double, wind_direction_10m bigint",
+    )
+    air = spark.createDataFrame(
+        [(d, "X", "2026-03-01T05:00", 1.0, 2.0, 3.0, 4.0, 5.0)],
+        f"{keys}, pm10 double, pm2_5 double, carbon_monoxide double, nitrogen_dioxide double, ozone double",
+    )
+    silver = align.to_silver(align.join_feeds([weather, air]))
+    # A later join or filter on the hour must not push the cast below the feed join.
+    again = silver.join(silver.select("city_name", "time").distinct(), ["city_name", "time"])
+    assert again.count() == 1
+    assert silver.where(silver["time"].isNotNull()).count() == 1
