@@ -124,6 +124,36 @@ def report_suite(silver: DataFrame, by: Sequence[str] = RUN, materialize=None) -
     return out
 
 
+# Particulate threshold levels in μg/m³ (WHO 2021 air-quality guideline, 24-hour means).
+PM25_LEVEL = 15.0
+PM10_LEVEL = 45.0
+
+
+def exceedance_hours(
+    silver: DataFrame, by: Sequence[str] = RUN_CITY, pm25_level: float = PM25_LEVEL, pm10_level: float = PM10_LEVEL
+) -> DataFrame:
+    """Forecast hours with particulates above threshold levels, per group.
+
+    hours = rows; pm2_5_hours / pm10_hours = hours strictly above the level;
+    pm2_5_share = pm2_5_hours over hours with a known PM2.5 (null if none).
+    The levels are compared with hourly values, which flags hours to watch
+    rather than measuring compliance with a daily-mean guideline.
+    """
+    agg = silver.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("pm2_5") > pm25_level).alias("pm2_5_hours"),
+        F.count_if(F.col("pm10") > pm10_level).alias("pm10_hours"),
+        F.count("pm2_5").alias("_known"),
+    )
+    return agg.select(
+        *by,
+        "hours",
+        "pm2_5_hours",
+        "pm10_hours",
+        F.when(F.col("_known") > 0, F.col("pm2_5_hours") / F.col("_known")).alias("pm2_5_share"),
+    )
+
+
 def rain_improvement(silver: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """How much lower mean PM2.5 is in wet hours than in dry hours, in percent.
 

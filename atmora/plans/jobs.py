@@ -122,6 +122,10 @@ def correlations_by_city(spark: SparkSession, d: str) -> DataFrame:
     return reports.all_correlations(_silver(spark, d), BY_CITY)
 
 
+def exceedance_hours(spark: SparkSession, d: str) -> DataFrame:
+    return reports.exceedance_hours(_silver(spark, d))
+
+
 def peak_hours_by_city(spark: SparkSession, d: str) -> DataFrame:
     return reports.peak_and_lowest_hours(reports.hourly_patterns(_silver(spark, d), BY_CITY), BY_CITY)
 

@@ -345,3 +345,10 @@ FROM older GROUP BY lead_days
 UNION ALL
 SELECT 'pm2_5' AS measure, lead_days, count(dp) AS pairs, avg(dp) AS mean_abs_revision, max(dp) AS max_abs_revision
 FROM older GROUP BY lead_days""")
+
+EXCEEDANCE_HOURS_SQL = _with_silver("""
+SELECT run_date, city_name, count(*) AS hours,
+       count(*) FILTER (WHERE pm2_5 > 15.0) AS pm2_5_hours,
+       count(*) FILTER (WHERE pm10 > 45.0) AS pm10_hours,
+       CASE WHEN count(pm2_5) > 0 THEN count(*) FILTER (WHERE pm2_5 > 15.0) / count(pm2_5) END AS pm2_5_share
+FROM silver GROUP BY run_date, city_name""")

@@ -48,6 +48,7 @@ CASES = [
     (jobs.poll_latency, R.POLL_LATENCY_SQL),
     (jobs.fetch_frequency, R.FETCH_FREQUENCY_SQL),
     (jobs.forecast_lead_error, R.FORECAST_LEAD_ERROR_SQL),
+    (jobs.exceedance_hours, R.EXCEEDANCE_HOURS_SQL),
 ]
 
 

@@ -181,3 +181,10 @@ def test_report_suite_equals_single_reports(spark, odd):
             assert suite[name].columns == single.columns
             assert suite[name].dtypes == single.dtypes
             assert rows_match([tuple(r) for r in suite[name].collect()], [tuple(r) for r in single.collect()]) == []
+
+
+def test_exceedance_hours_are_strictly_above_the_level(edge):
+    [row] = reports.exceedance_hours(edge).collect()
+    # pm2_5 of the edge hours: 10, 30, 5, 15, 30, null -> two hours above 15 out of five known
+    assert (row["hours"], row["pm2_5_hours"], row["pm10_hours"]) == (6, 2, 0)
+    assert row["pm2_5_share"] == pytest.approx(0.4)
