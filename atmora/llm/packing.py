@@ -24,8 +24,8 @@ from atmora.llm.arrow_text import slices
 from atmora.llm.storage import stored
 from atmora.llm.word_bpe import ENCODED_BYTES
 
-#: Rows of one length that are ranked in one task, about.
-RANKED_TOGETHER = 1_000_000
+#: A length is ranked in shares of about a part in so many of all pieces, and of this many pieces at least.
+RANK_SHARES, LEAST_SHARE = 500, 1000
 
 Group = tuple[tuple[int, ...], int]
 
@@ -177,7 +177,7 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
-    shares = int(counts.max() // RANKED_TOGETHER) + 1
+    shares = int(counts.max() // max(LEAST_SHARE, counts.sum() // RANK_SHARES)) + 1
     table = spark.sparkContext.broadcast(_intervals(plan(counts)))
 
     # Ranks within a length: rows are dealt to shares, ranked there, and moved up by the earlier shares' rows.

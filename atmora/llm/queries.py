@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.llm import packing, word_bpe
+from atmora.llm import lines, packing, quality, word_bpe
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         word_bpe.ids_digest("token_ids").alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distances from the language's reference and the verdict, per document."""
+    return quality.assess(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def site_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur over its site, and how many lines it had and lost."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("host"), "text")
+    return lines.drop_site_lines(docs, host="host")
