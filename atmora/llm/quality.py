@@ -34,14 +34,9 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _repeated_words(found: Column, windows: Column, ranked: Column) -> Column:
-    """Words that lie in a window that occurs twice or more; ``ranked`` has the windows' hashes and places in order."""
-    again = F.filter(
-        ranked,
-        lambda x, i: (F.get(ranked, i - 1)["hash"] == x["hash"]) | F.coalesce(F.get(ranked, i + 1)["hash"] == x["hash"], F.lit(False)),
-    )
-    covered = F.flatten(F.transform(again, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
-    return F.when(F.size(found) < 3, 0).when(F.size(windows) == 0, 0).otherwise(F.size(F.array_distinct(covered)))
+def _rest(column: str, start: int) -> Column:
+    """An array from its ``start``-th item on, counted from 1."""
+    return F.slice(column, start, F.size(column))
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -56,25 +51,27 @@ def measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
     # Columns that later steps use more than once stay columns: Spark computes each once.
     step = docs.withColumn("_words", words(text)).withColumn("_lines", lines)
-    windows = F.when(
-        F.size("_words") >= 3,
-        F.transform(
-            F.slice("_words", 1, F.size("_words") - 2),
-            lambda w, i: F.xxhash64(w, F.get(F.col("_words"), i + 1), F.get(F.col("_words"), i + 2)),
-        ),
-    )
+    pairs = F.zip_with("_words", _rest("_words", 2), lambda a, b: F.xxhash64(a, b))
+    windows = F.slice(F.zip_with(pairs, _rest("_words", 3), lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size("_words") - 2, F.lit(0)))
     step = step.withColumn("_windows", windows)
-    # Only texts with a repeated window need them in order.
-    repeats = F.when(F.size("_windows") > F.size(F.array_distinct("_windows")), F.col("_windows")).otherwise(F.array().cast("array<bigint>"))
-    step = step.withColumn("_windows", repeats).withColumn(
-        "_ranked", F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    # Windows that occur again are neighbours in order of their hashes; most texts have none and sort nothing.
+    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+    ranked = F.when(F.size("_windows") > F.size(F.array_distinct("_windows")), F.sort_array(placed))
+    step = step.withColumn("_ranked", ranked)
+    again = F.flatten(
+        F.zip_with(
+            "_ranked",
+            _rest("_ranked", 2),
+            lambda x, y: F.when(x["hash"] == y["hash"], F.array(x["at"], y["at"])).otherwise(F.array().cast("array<int>")),
+        )
     )
+    covered = F.flatten(F.transform(again, lambda at: F.array(at, at + 1, at + 2)))
     counts = {
         "n_words": F.size("_words"),
         "word_chars": F.length(F.translate(text, SPACES, "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": _repeated_words(F.col("_words"), F.col("_windows"), F.col("_ranked")),
+        "n_repeat_words": F.when(F.col("_ranked").isNull(), 0).otherwise(F.size(F.array_distinct(covered))),
     }
     return step.select(*docs.columns, *(c.cast("long").alias(n) for n, c in counts.items()))
 
