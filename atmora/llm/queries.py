@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.llm import lines, packing, quality, word_bpe
+from atmora.llm import lines, near_duplicates, packing, quality, word_bpe
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def site_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that recur over its site, and how many lines it had and lost."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("host"), "text")
     return lines.drop_site_lines(docs, host="host")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose two-word shingle sets are at least 80 % alike, and the one that stays of each."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2, threshold=0.8)
