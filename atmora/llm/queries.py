@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.llm import lines, near_duplicates, packing, quality, word_bpe
+from atmora.llm import lines, near_duplicates, packing, quality, repeats, word_bpe
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,10 @@ def site_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingle sets are at least 80 % alike, and the one that stays of each."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2, threshold=0.8)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"), window=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
