@@ -5,14 +5,14 @@ to count, by digits from the most significant on, and groups that one document
 has to itself leave after each pass.  The groups equal at full depth are the
 repeated windows.
 
-* The first digit of a suffix is the least hash of the short grams in its
-  window.  Neighbouring suffixes mostly share it, and such a run passes on as
-  one row: a run equal to one in an earlier document is repeated as a whole.
-* Runs that share only the first digit with others differ somewhere.  Their
-  suffixes are ordered one by one through the full window.
-
-Digits are 64-bit hashes of bytes, so two different windows would have to agree
-in 128 bits to be taken for equal.
+A pass's digit is the least hash among the grams of a given length in the
+suffix's window.  Neighbouring suffixes mostly share it, and such a run goes
+through the pass as one row.  A run equal to one of an earlier document is
+repeated as a whole, a run that shares its digit with no other is done, and
+the suffixes of the rest go on to the next pass, whose grams are longer.  The
+last pass's gram is the whole window.
+
+Digits are 64-bit hashes of bytes, and equal runs must agree in two of them.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from atmora.llm.arrow_text import slices, text_bytes
 from atmora.llm.hashing import SpanHasher, mix
 from atmora.llm.storage import stored
 
-#: Bytes of the grams whose least hash is the first digit.
-GRAM = 16
+#: Bytes of the grams of each pass but the last.
+GRAMS = (16, 36)
 
 
 def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -43,13 +43,31 @@ def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _runs(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of suffixes with one first digit: digit, rest (a hash of all bytes they cover), doc_id, start and n.
+def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and n of every item in the batch's column runs; a null list has none."""
+    runs = batch.column("runs")
+    row = np.repeat(np.arange(len(batch)), pc.list_value_length(runs).fill_null(0).to_numpy())
+    start, n = (runs.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    return row, start, n
 
-    Of equal runs that a task meets together only the earliest document's takes
-    part in the shuffle under its digit.  The others are known to be repeats
-    and travel under a digit of their own, so no passage gathers in one place.
+
+def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` places lies in a span."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """Runs of suffixes with one digit: digit, rest (a hash of all bytes they cover), doc_id, start and n.
+
+    With a column runs, only the suffixes in those count.  Of equal runs that a
+    task meets together only the earliest document's takes part in the shuffle
+    under its digit.  The others are known to be repeats and travel under a
+    digit of their own, so no passage gathers in one place.
     """
+    chosen = "runs" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -58,21 +76,25 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
             if len(data) < window:
                 continue
             hasher = SpanHasher(data)
-            at = np.arange(len(data) - GRAM + 1)
-            digit = _least_in_reach(hasher.spans(at, at + GRAM), window - GRAM + 1)
-            # Suffixes whose window would leave the document don't count.
-            inside = np.zeros(len(digit) + 1, np.int8)
-            whole = np.flatnonzero(np.diff(bounds) >= window)
-            np.add.at(inside, bounds[whole], 1)
-            np.add.at(inside, bounds[whole + 1] - window + 1, -1)
-            inside = np.cumsum(inside[:-1]).astype(bool)
+            at = np.arange(len(data) - gram + 1)
+            digit = _least_in_reach(hasher.spans(at, at + gram), window - gram + 1)
+            if chosen:
+                row, start, n = _places(batch)
+                inside = _covered(len(digit), start + bounds[row], start + bounds[row] + n)
+            else:
+                # Suffixes whose window would leave the document don't count.
+                whole = np.flatnonzero(np.diff(bounds) >= window)
+                inside = _covered(len(digit), bounds[whole], bounds[whole + 1] - window + 1)
             new = inside.copy()
             new[1:] &= (digit[1:] != digit[:-1]) | ~inside[:-1]
-            new[bounds[whole]] = True
+            starts_text = bounds[:-1][bounds[:-1] < len(digit)]
+            new[starts_text] = inside[starts_text]
             start = np.flatnonzero(new)
             stop = np.flatnonzero(inside & np.concatenate([~inside[1:] | new[1:], [True]])) + 1
+            middle, end = (start + stop + window) // 2, stop + window - 1
             row = np.searchsorted(bounds, start, side="right") - 1
-            digit, rest, doc = digit[start], hasher.spans(start, stop + window - 1), ids[row]
+            digit, doc = digit[start], ids[row]
+            rest = mix(hasher.spans(start, middle) + np.uint64(3) * hasher.spans(middle, end))
             order = np.lexsort((doc, rest, digit))
             same = np.zeros(len(order), bool)
             same[1:] = (digit[order][1:] == digit[order][:-1]) & (rest[order][1:] == rest[order][:-1])
@@ -92,32 +114,20 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                 ["digit", "rest", "doc_id", "start", "n", "known"],
             )
 
-    return docs.mapInArrow(run, "digit long, rest long, doc_id long, start int, n int, known boolean")
+    return texts.mapInArrow(run, "digit long, rest long, doc_id long, start int, n int, known boolean")
 
 
-def _suffixes(texts: DataFrame, window: int) -> DataFrame:
-    """The suffixes of the runs in column runs (start, n), each with its window as two digits."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, bounds = text_bytes(batch.column("text"))
-            runs = batch.column("runs")
-            row = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
-            start, n = (runs.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            at = np.repeat(start + bounds[row] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            row = np.repeat(row, n)
-            hasher, half = SpanHasher(data), window // 2
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hasher.spans(at, at + half).view(np.int64)),
-                    pa.array(hasher.spans(at + half, at + window).view(np.int64)),
-                    batch.column("doc_id").take(pa.array(row)),
-                    pa.array((at - bounds[row]).astype(np.int32)),
-                ],
-                ["digit", "rest", "doc_id", "start"],
-            )
-
-    return texts.mapInArrow(run, "digit long, rest long, doc_id long, start int")
+def _decided(runs: DataFrame) -> DataFrame:
+    """Runs (doc_id, start, n) that an earlier document has (repeated), and those that share their digit with others."""
+    equal, shared = Window.partitionBy("digit", "rest"), Window.partitionBy("digit")
+    return (
+        runs.withColumn("first", F.min("doc_id").over(equal))
+        .withColumn("least", F.min("rest").over(shared))
+        .withColumn("most", F.max("rest").over(shared))
+        .withColumn("repeated", F.col("known") | (F.col("first") < F.col("doc_id")))
+        .where(F.col("repeated") | (F.col("least") != F.col("most")))
+        .select("doc_id", "start", "n", "repeated")
+    )
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -131,41 +141,27 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     columns are not read.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    equal = Window.partitionBy("digit", "rest")
-    shared = Window.partitionBy("digit")
-    decided = (
-        _runs(docs, window)
-        .withColumn("first", F.min("doc_id").over(equal))
-        .withColumn("least", F.min("rest").over(shared))
-        .withColumn("most", F.max("rest").over(shared))
-        .withColumn("repeated", F.col("known") | (F.col("first") < F.col("doc_id")))
-        .where(F.col("repeated") | (F.col("least") != F.col("most")))
-        .select("doc_id", "start", "n", "repeated")
-    )
-    decided = stored(decided, "runs")
-    # Both uses of the texts below read one shuffle.
+    runs = F.collect_list(F.struct("start", "n")).alias("runs")
+    decided = stored(_decided(_runs(docs, window, GRAMS[0])), "runs")
+    found = decided.where("repeated")
+    # The later passes and the cut read the texts from one shuffle.
     texts = docs.repartition("doc_id")
-    spans = F.collect_list(F.struct("start", "n"))
-    open_runs = decided.where("not repeated").distinct().groupBy("doc_id").agg(spans.alias("runs"))
-    suffixes = _suffixes(texts.join(open_runs, "doc_id"), window)
-    single = suffixes.withColumn("first", F.min("doc_id").over(equal)).where("first < doc_id")
-    repeated = decided.where("repeated").select("doc_id", "start", "n").union(single.select("doc_id", "start", F.lit(1)))
-    marked = texts.join(repeated.groupBy("doc_id").agg(spans.alias("runs")), "doc_id", "left")
+    for gram in (*GRAMS[1:], window):
+        left = decided.where("not repeated").groupBy("doc_id").agg(runs)
+        decided = _decided(_runs(texts.join(left, "doc_id"), window, gram))
+        found = found.union(decided.where("repeated"))
+    marked = texts.join(found.groupBy("doc_id").agg(runs), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
-            runs = batch.column("runs")
-            lengths = pc.list_value_length(runs).fill_null(0).to_numpy()
-            row = np.repeat(np.arange(len(batch)), lengths)
-            start, n = (runs.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, start + bounds[row], 1)
-            np.add.at(change, start + bounds[row] + n + window - 1, -1)
-            gone = np.cumsum(change[:-1]) > 0
+            row, start, n = _places(batch)
+            start += bounds[row]
+            gone = _covered(len(data), start, start + n + window - 1)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
-            begins[bounds[:-1][np.diff(bounds) > 0]] |= gone[bounds[:-1][np.diff(bounds) > 0]]
+            first = bounds[:-1][np.diff(bounds) > 0]
+            begins[first] = gone[first]
             total, spans = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (gone, begins))
             left = pa.array(bounds - total, pa.int32()).buffers()[1]
             kept = pa.Array.from_buffers(pa.binary(), len(batch), [None, left, pa.py_buffer(data[~gone])])
