@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.llm import lines, near_duplicates, packing, quality, repeats, word_bpe
+from atmora.llm import lines, near_duplicates, packing, quality, repeats, warc, word_bpe
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, tables_dir, "documents"), window=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, digest and kind of every page's record, from an archive written for the purpose and read back."""
+    read = warc.archive_pages(_table(spark, tables_dir, "pages"), warc.archive_folder(spark), least_revisit_bytes=0)
+    return read.select(
+        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"),
+    )
