@@ -15,7 +15,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmora.llm import lines, near_duplicates, packing, quality, repeats, warc, word_bpe
+from atmora.llm import (
+    licenses,
+    lines,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    warc,
+    word_bpe,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +88,23 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score per document, from a model that never sees the labels of a fifth of them (held_out)."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
