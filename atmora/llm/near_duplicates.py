@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atmora.llm.arrow_text import slices, text_bytes
@@ -28,11 +28,13 @@ from atmora.llm.components import components
 from atmora.llm.hashing import SpanHasher, mix
 from atmora.llm.storage import stored
 
-#: Signature layout: a candidate pair agrees in all hashes of a band.  Sets of similarity 0.8 share none of 24 bands of 4 in 3 of a million cases.
-BANDS, BAND_HASHES = 24, 4
+#: Signature layout: a candidate pair agrees in all hashes of a band.  Sets of similarity 0.8 share none of 36 bands of 6 in 2 of 100,000 cases, and sets of 0.3 rarely share one.
+BANDS, BAND_HASHES = 36, 6
 HASHES = BANDS * BAND_HASHES
+#: Rounds of comparisons with one member of each bucket, at most, before all open pairs are compared.
+ROUNDS = 8
 #: Signature hashes compared at a time.
-BATCH = 16
+BATCH = 24
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) | np.uint64(1)
 
@@ -160,12 +162,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: float, miss: float) -> DataFrame:
-    """id and component for distinct sets (id, signature) that are linked with another."""
+    """id and component for distinct sets (id, n_shingles, signature) that are linked with another."""
+
+    def alike(a: str, b: str) -> Column:
+        """Sets of very different sizes can't be similar."""
+        return F.least(a, b) >= (threshold - 1e-9) * F.greatest(a, b)
+
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * BAND_HASHES) + 1, F.lit(4 * BAND_HASHES))),
     )
-    keys = sets.select("id", F.explode(bands).alias("bucket"))
+    keys = sets.select("id", "n_shingles", F.explode(bands).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(keys.join(shared, "bucket"), "buckets")
     wanted = members.select("id").distinct()
@@ -177,7 +184,7 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: flo
         right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("right"))
         return _plausible(pairs.distinct().join(left, "a").join(right, "b"), threshold, miss)
 
-    links, found, before, turn = None, None, None, 0
+    links, found, turn = None, None, 0
     while True:
         known = members.withColumn("component", F.col("id"))
         if found is not None:
@@ -190,24 +197,23 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: flo
             .agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)))
             .first()
         )
-        last = open_pairs <= rows / 4 or (before is not None and open_pairs > 0.9 * before)
+        last = open_pairs <= rows / 4 or turn == ROUNDS
         if last:
             other = known.toDF(*(f"other_{c}" for c in known.columns))
-            pairs = known.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("component") < F.col("other_component")))
+            pairs = known.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("component") < F.col("other_component")) & alike("n_shingles", "other_n_shingles"))
             pairs = plausible(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")))
         else:
             turn_order = F.xxhash64("id", F.lit(turn))
-            hubs = known.groupBy("bucket").agg(F.min(F.struct(turn_order.alias("turn"), "id", "component")).alias("hub"))
-            pairs = known.join(hubs, "bucket").where(F.col("component") != F.col("hub.component"))
-            pairs = plausible(pairs.select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
-            # The likeliest hub of each member; the others stay open.
-            pairs = pairs.groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+            hubs = known.groupBy("bucket").agg(F.min(F.struct(turn_order.alias("turn"), "id", "component", "n_shingles")).alias("hub"))
+            pairs = known.join(hubs, "bucket").where((F.col("component") != F.col("hub.component")) & alike("n_shingles", "hub.n_shingles"))
+            # One hub for each member, the same for most of a group; the others stay open.
+            pairs = plausible(pairs.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.id").alias("b")))
         new = _confirmed(pairs.select("a", "b"), full, threshold)
         links = stored(new if links is None else links.union(new), "near-links")
         found = stored(components(links), "components")
         if last:
             return found
-        before, turn = open_pairs, turn + 1
+        turn += 1
 
 
 def near_duplicates(
@@ -230,7 +236,7 @@ def near_duplicates(
     # The signature follows from the set, so any copy's will do.
     sets = drawn.where("n_shingles > 0").groupBy(*set_key).agg(F.min("doc_id").alias("id"), F.max("signature").alias("signature"))
     sets = stored(sets, "distinct-sets")
-    found = _groups(sets.select("id", "signature"), docs, shingle_words, threshold, miss)
+    found = _groups(sets.select("id", "n_shingles", "signature"), docs, shingle_words, threshold, miss)
     classes = sets.join(found, "id", "left").select(*set_key, F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return drawn.drop("signature").join(classes, set_key, "left").select(

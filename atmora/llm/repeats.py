@@ -43,12 +43,11 @@ def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and n of every item in the batch's column runs; a null list has none."""
+def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row, start, n and repeated of every item in the batch's column runs; a null list has none."""
     runs = batch.column("runs")
     row = np.repeat(np.arange(len(batch)), pc.list_value_length(runs).fill_null(0).to_numpy())
-    start, n = (runs.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-    return row, start, n
+    return row, *(runs.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -60,12 +59,13 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Runs of suffixes with one digit: digit, rest (a hash of all bytes they cover), doc_id, start and n.
+    """Runs of suffixes with one digit: digit, rest (a hash of all bytes they cover), doc_id and place.
 
-    With a column runs, only the suffixes in those count.  Of equal runs that a
-    task meets together only the earliest document's takes part in the shuffle
-    under its digit.  The others are known to be repeats and travel under a
-    digit of their own, so no passage gathers in one place.
+    place packs start, n and whether the run is known to be a repeat.  With a
+    column runs, only the suffixes in those that are not repeated are ordered.
+    Of equal runs that a task meets together only the earliest document's takes
+    part in the shuffle under its digit.  Known repeats travel under a digit of
+    their own, so no passage gathers in one place.
     """
     chosen = "runs" in texts.columns
 
@@ -79,9 +79,13 @@ def _runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
             at = np.arange(len(data) - gram + 1)
             digit = _least_in_reach(hasher.spans(at, at + gram), window - gram + 1)
             if chosen:
-                row, start, n = _places(batch)
-                inside = _covered(len(digit), start + bounds[row], start + bounds[row] + n)
+                row, start, n, repeated = _places(batch)
+                start = start + bounds[row]
+                old, ordered = np.flatnonzero(repeated), np.flatnonzero(repeated == 0)
+                inside = _covered(len(digit), start[ordered], (start + n)[ordered])
+                old_start, old_n = start[old], n[old]
             else:
+                old_start = old_n = np.zeros(0, np.int64)
                 # Suffixes whose window would leave the document don't count.
                 whole = np.flatnonzero(np.diff(bounds) >= window)
                 inside = _covered(len(digit), bounds[whole], bounds[whole + 1] - window + 1)
@@ -101,20 +105,16 @@ def _runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
             earliest = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
             known = np.zeros(len(order), bool)
             known[order] = doc[order] > doc[order][earliest]
-            digit = np.where(known, mix(doc.view(np.uint64) + mix(start.view(np.uint64))), digit)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(digit.view(np.int64)),
-                    pa.array(rest.view(np.int64)),
-                    pa.array(doc),
-                    pa.array((start - bounds[row]).astype(np.int32)),
-                    pa.array((stop - start).astype(np.int32)),
-                    pa.array(known),
-                ],
-                ["digit", "rest", "doc_id", "start", "n", "known"],
-            )
+            start, n = np.concatenate([start, old_start]), np.concatenate([stop - start, old_n])
+            known = np.concatenate([known, np.ones(len(old_start), bool)])
+            digit, rest = (np.concatenate([x, np.zeros(len(old_start), np.uint64)]) for x in (digit, rest))
+            row = np.searchsorted(bounds, start, side="right") - 1
+            own = mix(ids[row].view(np.uint64) + mix(start.view(np.uint64)))
+            place = (start - bounds[row]) << 32 | n << 1 | known
+            columns = [np.where(known, own, digit).view(np.int64), rest.view(np.int64), ids[row], place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digit", "rest", "doc_id", "place"])
 
-    return texts.mapInArrow(run, "digit long, rest long, doc_id long, start int, n int, known boolean")
+    return texts.mapInArrow(run, "digit long, rest long, doc_id long, place long")
 
 
 def _decided(runs: DataFrame) -> DataFrame:
@@ -124,40 +124,48 @@ def _decided(runs: DataFrame) -> DataFrame:
         runs.withColumn("first", F.min("doc_id").over(equal))
         .withColumn("least", F.min("rest").over(shared))
         .withColumn("most", F.max("rest").over(shared))
-        .withColumn("repeated", F.col("known") | (F.col("first") < F.col("doc_id")))
+        .withColumn("repeated", (F.col("place") % 2 == 1) | (F.col("first") < F.col("doc_id")))
         .where(F.col("repeated") | (F.col("least") != F.col("most")))
-        .select("doc_id", "start", "n", "repeated")
+        .select(
+            "doc_id",
+            F.shiftright("place", 32).cast("int").alias("start"),
+            F.shiftright(F.col("place").bitwiseAND(0xFFFFFFFF), 1).cast("int").alias("n"),
+            "repeated",
+        )
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, whole_characters: bool = False) -> DataFrame:
     """doc_id, kept (the remaining bytes), n_bytes, n_removed and n_spans for each document.
 
     Texts are compared as UTF-8 bytes.  A byte goes if any ``window`` bytes
     around it also start in a document with a smaller doc_id, as the texts were
-    given.  n_spans counts maximal runs of removed bytes.  A null text is empty;
+    given.  With ``whole_characters`` a character stays unless all its bytes go,
+    so that kept is valid text.  n_spans counts maximal runs of removed bytes.  A null text is empty;
     repeated rows, which share a doc_id, don't make each other's text a repeat.
     Rows without a doc_id have no place in the order and are left out.  Other
     columns are not read.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    runs = F.collect_list(F.struct("start", "n")).alias("runs")
+    runs = F.collect_list(F.struct("start", "n", "repeated")).alias("runs")
     decided = stored(_decided(_runs(docs, window, GRAMS[0])), "runs")
-    found = decided.where("repeated")
-    # The later passes and the cut read the texts from one shuffle.
+    # The later passes and the cut read the texts from one shuffle, and a pass hands its repeats on.
     texts = docs.repartition("doc_id")
+    left = decided.where("not repeated")
     for gram in (*GRAMS[1:], window):
-        left = decided.where("not repeated").groupBy("doc_id").agg(runs)
-        decided = _decided(_runs(texts.join(left, "doc_id"), window, gram))
-        found = found.union(decided.where("repeated"))
+        left = _decided(_runs(texts.join(left.groupBy("doc_id").agg(runs), "doc_id"), window, gram))
+    found = decided.where("repeated").union(left.where("repeated"))
     marked = texts.join(found.groupBy("doc_id").agg(runs), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
-            row, start, n = _places(batch)
-            start += bounds[row]
+            row, start, n, _ = _places(batch)
+            start = start + bounds[row]
             gone = _covered(len(data), start, start + n + window - 1)
+            if whole_characters and len(data):
+                first = np.flatnonzero((data & 0xC0) != 0x80)
+                gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(data))))
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             first = bounds[:-1][np.diff(bounds) > 0]

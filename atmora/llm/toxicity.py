@@ -91,7 +91,7 @@ def learn_lexicon(docs: DataFrame, least_documents: int = 5, least_toxic: float
     ``docs`` has text and toxic.  The most frequent ``most_stems`` are taken.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
-    stems = F.array_distinct(F.flatten(F.array(*(F.transform(words, lambda w, n=n: F.substring(w, 1, n)) for n in STEMS))))
+    stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*(F.substring(w, 1, n) for n in STEMS)))))
     counts = docs.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
     found = counts.where((F.col("toxic") >= least_documents) & (F.col("toxic") >= least_toxic * F.col("n")))
     return frozenset(r.stem for r in found.orderBy(F.desc("toxic"), "stem").limit(most_stems).select("stem").collect())
