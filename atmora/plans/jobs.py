@@ -33,6 +33,11 @@ def _silver(spark: SparkSession, d: str) -> DataFrame:
     return align.silver_from_rows(tables.weather_rows(spark, d), tables.air_rows(spark, d))
 
 
+def _row_dates(spark: SparkSession, d: str) -> list:
+    """Run dates of the flattened rows; one that yields no silver is emptied in the store."""
+    return layers.run_dates(tables.weather_rows(spark, d), tables.air_rows(spark, d))
+
+
 def _specs(spark: SparkSession, d: str):
     return load_feed_specs(tables.feeds(spark, d))
 
@@ -42,7 +47,7 @@ def _specs(spark: SparkSession, d: str):
 
 def silver_merge(spark: SparkSession, d: str) -> DataFrame:
     """Silver rows from the flattened feeds, written by run date and read back."""
-    return layers.write_silver(_silver(spark, d), _store(spark, "silver_merge", d))
+    return layers.write_silver(_silver(spark, d), _store(spark, "silver_merge", d), _row_dates(spark, d))
 
 
 def precipitation_effect(spark: SparkSession, d: str) -> DataFrame:
@@ -92,7 +97,8 @@ def gold_reports(spark: SparkSession, d: str) -> DataFrame:
     recomputing the feed join.
     """
     root = _store(spark, "gold_reports", d)
-    return layers.write_reports(layers.write_silver(_silver(spark, d), root), root)
+    dates = _row_dates(spark, d)
+    return layers.write_reports(layers.write_silver(_silver(spark, d), root, dates), root, dates)
 
 
 # Per-city reports ---------------------------------------------------------------
@@ -168,7 +174,7 @@ def completeness_by_city(spark: SparkSession, d: str) -> DataFrame:
 def data_profile(spark: SparkSession, d: str) -> DataFrame:
     """The profile per run date, written with the measure statistics beside it."""
     root = _store(spark, "data_profile", d)
-    silver = layers.write_silver(_silver(spark, d), root)
+    silver = layers.write_silver(_silver(spark, d), root, _row_dates(spark, d))
     layers._write_by_date(profile.summary_statistics(silver), f"{root}/profile/summary_statistics")
     built = profile.data_profile(silver)
     layers._write_by_date(built, f"{root}/profile/data_profile")
@@ -256,8 +262,9 @@ def hourly_indicators_long(spark: SparkSession, d: str) -> DataFrame:
 
 def _bronze(spark: SparkSession, d: str, feed: str, name: str) -> DataFrame:
     specs = _specs(spark, d)
-    docs = snapshot.latest_documents(tables.fetches(spark, d).where(F.col("feed") == feed))
-    return layers.build_bronze(docs, {feed: specs[feed]}, _store(spark, name, d))[feed]
+    fetches = tables.fetches(spark, d).where(F.col("feed") == feed)
+    docs = snapshot.latest_documents(fetches)
+    return layers.build_bronze(docs, {feed: specs[feed]}, _store(spark, name, d), layers.run_dates(fetches))[feed]
 
 
 def bronze_weather(spark: SparkSession, d: str) -> DataFrame:
@@ -303,15 +310,17 @@ def end_to_end_run(spark: SparkSession, d: str) -> DataFrame:
 
 
 # Streaming -----------------------------------------------------------------------------
+#
+# In braces the name is a pattern, which Spark resolves to one file or to a folder of them alike.
 
 
 def incremental_refresh(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.refresh_from_table(spark, d, "fetches.parquet", _specs(spark, d), _store(spark, "incremental_refresh", d))
+    return refresh.refresh_from_table(spark, f"{d}/{{fetches.parquet}}", "*.parquet", _specs(spark, d), _store(spark, "incremental_refresh", d))
 
 
 def streaming_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.snapshot_from_table(spark, d, "fetches.parquet", _store(spark, "streaming_latest_snapshot", d))
+    return refresh.snapshot_from_table(spark, f"{d}/{{fetches.parquet}}", "*.parquet", _store(spark, "streaming_latest_snapshot", d))
 
 
 def streaming_fetch_failures(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.failures_from_table(spark, d, "fetches.parquet", _store(spark, "streaming_fetch_failures", d))
+    return refresh.failures_from_table(spark, f"{d}/{{fetches.parquet}}", "*.parquet", _store(spark, "streaming_fetch_failures", d))

@@ -126,8 +126,7 @@ def build_bronze(
         path = bronze_path(root, name)
         _write_by_date(rows, path, dates=dates)
         cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
-        present = parsed.select("run_date").distinct()
-        out[name] = read_written(spark, path, rows.schema).join(present, "run_date", "left_semi").select(*cols)
+        out[name] = _written(read_written(spark, path, rows.schema), dates, parsed).select(*cols)
     return out
 
 
@@ -139,12 +138,7 @@ def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], roo
     silver = to_silver(join_feeds(frames))
     path = f"{root}/silver"
     _write_by_date(silver, path, dates=dates)
-    present = frames[0].select("run_date").distinct()
-    return (
-        read_written(silver.sparkSession, path, SILVER_SCHEMA)
-        .join(present, "run_date", "left_semi")
-        .select("run_date", *SILVER_COLUMNS)
-    )
+    return _written(read_written(silver.sparkSession, path, SILVER_SCHEMA), dates, frames[0]).select("run_date", *SILVER_COLUMNS)
 
 
 def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace") -> DataFrame:
@@ -161,12 +155,7 @@ def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace"
         _write_by_date(silver, path, dates=dates)
     else:
         raise ValueError(f"unknown silver write mode: {mode}")
-    present = silver.select("run_date").distinct()
-    return (
-        read_written(silver.sparkSession, path, SILVER_SCHEMA)
-        .join(present, "run_date", "left_semi")
-        .select("run_date", *SILVER_COLUMNS)
-    )
+    return _written(read_written(silver.sparkSession, path, SILVER_SCHEMA), dates, silver).select("run_date", *SILVER_COLUMNS)
 
 
 def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
@@ -180,7 +169,6 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     spark = silver.sparkSession
     suite = reports.report_suite(silver, materialize=lambda df: df.checkpoint(eager=True))
     counts = []
-    present = silver.select("run_date").distinct()
     for name, _, sort_col in REPORTS:
         report = suite[name]
         path = f"{root}/gold/{name}"
@@ -189,8 +177,7 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
         )
         _write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
         written = (
-            read_written(spark, path, report.schema, fmt="csv", header="true")
-            .join(present, "run_date", "left_semi")
+            _written(read_written(spark, path, report.schema, fmt="csv", header="true"), dates, silver)
             .groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("run_date").cast("date").alias("run_date"), F.lit(name).alias("report"), "rows")
@@ -202,116 +189,22 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     return out
 
 
-def read_written(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a layer back with the schema it was written with.
+def run_dates(*frames: DataFrame) -> list:
+    """The run dates that any of the frames has rows for, one value per day of history."""
+    days = frames[0].select("run_date")
+    for frame in frames[1:]:
+        days = days.union(frame.select("run_date"))
+    return sorted(r["run_date"] for r in days.where("run_date is not null").distinct().collect())
 
-    An explicit schema keeps the read valid when a write produced no files
-    (a date with no rows), where inference would fail.
-    """
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.format(fmt).load(path)
-
-
-def bronze_path(root: str, feed: str) -> str:
-    return f"{root}/bronze/{feed}"
 
+def _written(layer: DataFrame, dates, source: DataFrame) -> DataFrame:
+    """The rows of a stored layer for the rebuilt ``dates``, or for those of ``source`` when none are given.
 
-def build_bronze(
-    docs: DataFrame, specs: Mapping[str, FeedSpec], root: str, dates=None
-) -> dict[str, DataFrame]:
-    """Validate latest documents, write quarantine and bronze, return bronze read back.
-
-    ``docs`` are latest documents (one per run date, feed and place).  The
-    parsed documents are checkpointed once (to the cluster's checkpoint
-    folder) so that JSON parsing runs once for the quarantine and every feed.
+    Known dates prune partitions and leave the plan that made the layer alone.
     """
-    spark = docs.sparkSession
-    parsed = parse_documents(docs, specs)
-    # Keep what quarantine and flattening read (reason, time and typed
-    # arrays); the raw body and hourly text would double the checkpoint.
-    parsed = parsed.drop("body", "fetches", "_hourly").checkpoint(eager=True)
-    _write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
-    out = {}
-    for name, spec in specs.items():
-        rows = flatten_feed(parsed, spec, specs)
-        path = bronze_path(root, name)
-        _write_by_date(rows, path, dates=dates)
-        cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
-        present = parsed.select("run_date").distinct()
-        out[name] = read_written(spark, path, rows.schema).join(present, "run_date", "left_semi").select(*cols)
-    return out
-
-
-def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], root: str, dates=None) -> DataFrame:
-    """Join the bronze feeds per run date, place and hour; write and read back silver."""
-    frames = []
-    for name in feed_order:
-        frames.append(bronze[name].drop("location_id", "fetch_id"))
-    silver = to_silver(join_feeds(frames))
-    path = f"{root}/silver"
-    _write_by_date(silver, path, dates=dates)
-    present = frames[0].select("run_date").distinct()
-    return (
-        read_written(silver.sparkSession, path, SILVER_SCHEMA)
-        .join(present, "run_date", "left_semi")
-        .select("run_date", *SILVER_COLUMNS)
-    )
-
-
-def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace") -> DataFrame:
-    """Write silver rows by run date and return the written dates read back.
-
-    ``mode="replace"`` (the default) makes a rerun of a date idempotent.
-    ``mode="append"`` adds the rows to what the date already holds, so k runs
-    of one date hold k copies, as when every run adds its own file.
-    """
-    path = f"{root}/silver"
-    if mode == "append":
-        silver.write.mode("append").partitionBy("run_date").parquet(path)
-    elif mode == "replace":
-        _write_by_date(silver, path, dates=dates)
-    else:
-        raise ValueError(f"unknown silver write mode: {mode}")
-    present = silver.select("run_date").distinct()
-    return (
-        read_written(silver.sparkSession, path, SILVER_SCHEMA)
-        .join(present, "run_date", "left_semi")
-        .select("run_date", *SILVER_COLUMNS)
-    )
-
-
-def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
-    """Write the four CSV reports per run date; return rows written per date and report.
-
-    Each report is one file per date, sorted ascending with nulls first by the
-    report's sort column; the run date is the folder, not a column in the file.
-    """
-    spark = silver.sparkSession
-    counts = []
-    present = silver.select("run_date").distinct()
-    for name, build, sort_col in REPORTS:
-        report = build(silver)
-        path = f"{root}/gold/{name}"
-        ordered = report.repartition(F.col("run_date")).sortWithinPartitions(
-            F.col("run_date"), F.col(sort_col).asc_nulls_first()
-        )
-        _write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
-        written = (
-            read_written(spark, path, report.schema, fmt="csv", header="true")
-            .join(present, "run_date", "left_semi")
-            .groupBy("run_date")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("run_date").cast("date").alias("run_date"), F.lit(name).alias("report"), "rows")
-        )
-        counts.append(written)
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    if dates is not None:
+        return _for_dates(layer, dates)
+    return layer.join(source.select("run_date").distinct(), "run_date", "left_semi")
 
 
 def _for_dates(df: DataFrame, dates) -> DataFrame:

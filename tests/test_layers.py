@@ -169,3 +169,21 @@ def test_rebuild_empties_a_date_whose_documents_turned_invalid(spark, small, roo
     assert bronze.where(F.col("run_date") == day).count() == 0
     quarantined = spark.read.parquet(f"{root}/quarantine").where(F.col("run_date") == day)
     assert quarantined.where(F.col("reason") == "malformed_json").count() > 0
+
+
+def test_a_rebuilt_date_without_rows_is_emptied(spark, small, tmp_path):
+    """The second run's tables lack one date's air rows, so silver and its reports have none for it."""
+    import shutil
+
+    from atmora.plans import jobs
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(f"{small}/weather_rows.parquet", folder / "weather_rows.parquet")
+    air = spark.read.parquet(f"{small}/air_rows.parquet")
+    day = air.agg({"run_date": "min"}).first()[0]
+    air.write.parquet(str(folder / "air_rows.parquet"))
+    assert jobs.silver_merge(spark, str(folder)).where(f"run_date = '{day}'").count() > 0
+    air.where(f"run_date != '{day}'").write.mode("overwrite").parquet(str(folder / "air_rows.parquet"))
+    assert jobs.silver_merge(spark, str(folder)).where(f"run_date = '{day}'").count() == 0
+    assert jobs.gold_reports(spark, str(folder)).where(f"run_date = '{day}'").count() == 0

@@ -78,3 +78,18 @@ def test_snapshot_and_failures_streams(spark, small, tmp_path):
     assert rows_match([tuple(r) for r in snap.collect()], expected) == []
     _, expected = duckdb_rows(R.STREAMING_FETCH_FAILURES_SQL, small)
     assert rows_match([tuple(r) for r in fails.collect()], expected) == []
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
+    """A large table is a folder of part files; the streams see every row of it."""
+    import shutil
+
+    from atmora.plans import jobs
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(f"{small}/feeds.parquet", folder / "feeds.parquet")
+    spark.read.parquet(f"{small}/fetches.parquet").repartition(3).write.parquet(str(folder / "fetches.parquet"))
+    for job in (jobs.streaming_latest_snapshot, jobs.streaming_fetch_failures, jobs.incremental_refresh):
+        rows = [set(map(str, job(spark, d).collect())) for d in (str(folder), small)]
+        assert rows[0] and rows[0] == rows[1], job.__name__
