@@ -3,8 +3,9 @@
 Reading plans a partition per archive file.  Filters on a record's type and
 other header fields are pushed down: each record's header is parsed first, and
 the payload of a record that they rule out is skipped, not decoded.  Writing
-starts a new file past a size, so that partitions stay small, and lists the
-files of tasks that succeeded; files of lost attempts are never read.
+compresses each record by itself, as archives do, starts a new file past a
+size, so that partitions stay small, and lists the files of tasks that
+succeeded; files of lost attempts are never read.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ HEADERS = {
 ARROW_SCHEMA = pa.schema([*((c, pa.string()) for c in HEADERS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 FILE_LIST = "_files.json"
 #: An archive file ends with the record that takes it past this many bytes.
-FILE_BYTES = 128_000_000
+FILE_BYTES = 64_000_000
 #: Payload bytes that are handed to Spark at a time.
 BATCH_BYTES = 4_000_000
 
@@ -181,9 +182,9 @@ class WarcWriter(DataSourceArrowWriter):
         for batch in iterator:
             for row in batch.to_pylist():
                 if out is None:
-                    names.append(f"{uuid.uuid4().hex}.warc")
+                    names.append(f"{uuid.uuid4().hex}.warc.gz")
                     out = system.open_output_stream(f"{path}/{names[-1]}")
-                out.write(record(row))
+                out.write(gzip.compress(record(row), compresslevel=4, mtime=0))
                 if out.tell() > FILE_BYTES:
                     out.close()
                     out = None
