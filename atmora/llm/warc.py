@@ -183,7 +183,7 @@ class WarcWriter(DataSourceArrowWriter):
             for row in batch.to_pylist():
                 if out is None:
                     names.append(f"{uuid.uuid4().hex}.warc.gz")
-                    out = system.open_output_stream(f"{path}/{names[-1]}")
+                    out = system.open_output_stream(f"{path}/{names[-1]}", compression=None)
                 out.write(gzip.compress(record(row), compresslevel=4, mtime=0))
                 if out.tell() > FILE_BYTES:
                     out.close()
