@@ -10,7 +10,8 @@ suffix's window.  Neighbouring suffixes mostly share it, and such a run goes
 through the pass as one row.  A run equal to one of an earlier document is
 repeated as a whole, a run that shares its digit with no other is done, and
 the suffixes of the rest go on to the next pass, whose grams are longer.  The
-last pass's gram is the whole window.
+last pass's gram is the whole window, so its runs repeat a single window and
+are compared by that alone, whatever their length.
 
 Digits are 64-bit hashes of bytes, and equal runs must agree in two of them.
 """
@@ -95,7 +96,9 @@ def _runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
             new[starts_text] = inside[starts_text]
             start = np.flatnonzero(new)
             stop = np.flatnonzero(inside & np.concatenate([~inside[1:] | new[1:], [True]])) + 1
-            middle, end = (start + stop + window) // 2, stop + window - 1
+            # With the window as gram all windows of a run are equal, so one stands for a run of any length.
+            last = start + 1 if gram == window else stop
+            middle, end = (start + last + window) // 2, last + window - 1
             row = np.searchsorted(bounds, start, side="right") - 1
             digit, doc = digit[start], ids[row]
             rest = mix(hasher.spans(start, middle) + np.uint64(3) * hasher.spans(middle, end))

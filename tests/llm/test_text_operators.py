@@ -90,7 +90,9 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
-def test_repeats_equal_a_search_of_all_windows(docs):
+def test_repeats_equal_a_search_of_all_windows(spark, docs):
+    rulers = [(20, "a" * 1000), (21, "a" * 2000), (22, "Title\n" + "-" * 70 + "\nOne"), (23, "Name" + "-" * 55 + "12"), (24, "-" * 49)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(rulers, "doc_id long, text string"))
     seen, expected = {}, {}
     for r in sorted(docs.dropDuplicates(["doc_id"]).collect(), key=lambda r: r.doc_id):
         data = (r.text or "").encode()
@@ -100,7 +102,7 @@ def test_repeats_equal_a_search_of_all_windows(docs):
                 gone[k : k + 50] = b"\1" * 50
         expected[r.doc_id] = (bytes(b for b, g in zip(data, gone) if not g), len(re.findall(b"\1+", gone)))
     found = repeats.remove_repeats(docs).collect()
-    assert len(found) == 12
+    assert len(found) == 17
     assert all((bytes(r.kept), r.n_spans) == expected[r.doc_id] for r in found)
 
 
