@@ -170,8 +170,8 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
 
     ``pieces`` has a column length from 1 to ``capacity``; ``keys`` are integer
     columns that identify a piece.  It is read more than once, so it should be
-    a stored table.  Rows with equal keys are packed as pieces of their own.
-    No rows give no rows.
+    a stored table.  Rows with equal keys are packed as pieces of their own, in
+    the order of the other columns.  No rows give no rows.
     """
     spark = pieces.sparkSession
     counts = np.zeros(capacity + 1, np.int64)
@@ -189,8 +189,9 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
         .withColumn("_before", F.sum("_n").over(Window.partitionBy("length").orderBy("_share")) - F.col("_n"))
         .drop("_n")
     )
+    order = [*keys, *(c for c in pieces.columns if c not in keys)]
     ranked = (
-        dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_share").orderBy(*keys)) - 1)
+        dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_share").orderBy(*order)) - 1)
         .join(before, ["length", "_share"])
         .withColumn("_key", F.shiftleft(F.col("length").cast("long"), 40) + F.col("_rank") + F.col("_before"))
         .select(*pieces.columns, "_key")
@@ -209,7 +210,12 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: Broadcast, capacity: int = 2048) -> DataFrame:
-    """Pack whole documents: doc_id, piece, start, length, ids_crc32, sequence_id and offset per piece."""
-    pieces = token_pieces(docs, vocabulary, capacity)
-    slim = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return pack(slim, ["doc_id", "piece"], capacity)
+    """Pack whole documents: doc_id, piece, start, length, ids, sequence_id and offset per piece.
+
+    A sequence is the ids of its pieces (see ``token_pieces``), joined in the
+    order of offset.  Places are found without the ids, which are then joined by
+    a number that each stored piece has to itself.
+    """
+    pieces = stored(token_pieces(docs, vocabulary, capacity).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.select("doc_id", "piece", "length", "_row"), ["doc_id", "piece"], capacity)
+    return pieces.join(placed.select("_row", "sequence_id", "offset"), "_row").drop("_row")

@@ -38,8 +38,9 @@ def _vocabulary(spark: SparkSession) -> Broadcast:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's token pieces with their place in sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), _vocabulary(spark), capacity=2048)
+    """Every document's token pieces, a checksum of their ids and their place in sequences of 2048 tokens."""
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), _vocabulary(spark), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces of the documents and their places in sequences of 2048 tokens."""
+    """Token pieces of the documents, with their ids, and their places in sequences of 2048 tokens."""
     vocabulary = word_bpe.load(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return packing.pack_documents(docs, vocabulary, capacity=2048)
 

@@ -56,6 +56,18 @@ def test_packing_is_gapless_and_complete(docs, vocabulary):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packed_sequences_hold_every_documents_tokens(docs, vocabulary):
+    rows = docs.union(docs.where("doc_id = 9").selectExpr("doc_id", "'another text' text", "lang", "source"))
+    placed = packing.pack_documents(rows, vocabulary, capacity=256).orderBy("sequence_id", "offset").collect()
+    sequences, found = {}, Counter()
+    for r in placed:
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + bytes(r.ids)
+    for r in placed:
+        found.update((r.doc_id, i) for i in np.frombuffer(sequences[r.sequence_id], "<u4")[r.offset :][: r.length].tolist())
+    coded = word_bpe.encode(rows, vocabulary).collect()
+    assert found == Counter((r.doc_id, i) for r in coded for i in [*r.token_ids, 0])
+
+
 def test_counts_of_quality_rules(docs):
     for r in quality.measures(docs).collect():
         text = r.text or ""
