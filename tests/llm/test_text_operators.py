@@ -86,6 +86,16 @@ def test_site_lines_go_and_whole_copies_stay(spark):
     assert out[30].text == "menu" and out[50].text is None and out[51].text == "menu\nx"
 
 
+def test_near_copies_on_many_pages_of_a_site_keep_their_text(spark):
+    article = "\n".join(prose(100 + i, 12) for i in range(19))
+    rows = [(i, f"menu\n{article}\nown line {i}", "a") for i in range(20)] + [(i, f"menu\n{prose(i, 40)}", "a") for i in range(20, 100)]
+    rows += [(i, f"{article}\nown line {i}", None) for i in range(100, 120)]
+    out = {r.doc_id: r for r in lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len(out) == 120
+    for i, text, _ in rows:
+        assert out[i].text == text.removeprefix("menu\n")
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     rows = {r.doc_id: r.text or "" for r in docs.collect()}
     sets = {}
