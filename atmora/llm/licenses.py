@@ -1,22 +1,28 @@
 """License notices in documents, found by how well a license's wording compresses them.
 
-A block that compresses much better with a template as its dictionary repeats
-that template's wording.  The template with the largest gain is then compared
-word by word, and a notice counts only if little differs and no number does.
+Around each cue word, blocks of about a template's length are compared with it
+word by word, across line breaks and within longer lines.  A block counts as a
+notice only if little differs, and no number and no license's name does, and if
+it compresses much better with the template as its dictionary.  Of overlapping
+notices the one with the largest gain stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atmora.llm.arrow_text import slices
+
 #: Usual wordings of notices, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -41,67 +47,136 @@ TEMPLATES = (
 )
 
 #: Words that every notice has one of.
-CUES = r"(?i)licen[cs]|permission|public domain|free software"
+CUES = r"(?i)licen[cs]|permission|public\W+domain|free\W+software"
 
+_CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+#: Words that tell one license from another.
+_NAME = re.compile(r"mit|apache|gnu|lesser|affero|mozilla|bsd|cc0?|by-[a-z-]+")
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+class Notice(NamedTuple):
+    line: int
+    license: str
+    saved: float
+    differing_words: int
+    notice: str
 
 
-@cache
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    return [
-        (name, _words(text), zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=raw)))
-        for name, text in TEMPLATES
-    ]
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    names: set[str]
+    cues: list[int]
+    compressor: zstandard.ZstdCompressor
 
 
-def match(block: str, most_different: float = 0.2) -> tuple[str, float, int] | None:
-    """License, share of the compressed size that its template saves, and differing words; None without a confirmed one.
+def _cues(text: str, starts: list[int]) -> list[int]:
+    """The words, by number, in which a cue starts."""
+    return sorted({bisect_right(starts, m.start()) - 1 for m in _CUE.finditer(text)})
 
-    Templates are tried from the largest saving down while they save a quarter
-    or more.  Words before and after the notice don't count as differences.
+
+@cache
+def _templates() -> list[Template]:
+    found = []
+    for name, text in TEMPLATES:
+        words = _WORD.findall(text.lower())
+        raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        cues = _cues(text, [m.start() for m in _WORD.finditer(text)])
+        names = {w for w in words if _NAME.fullmatch(w) or any(ch.isdigit() for ch in w)}
+        found.append(Template(name, words, names, cues, zstandard.ZstdCompressor(level=19, dict_data=raw)))
+    return found
+
+
+def _compare(template: list[str], words: list[str], most: int) -> tuple[int, int, int] | None:
+    """Differing words, and where in ``words`` the template's text starts and ends; None above ``most`` or if a name or number differs."""
+    codes = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
+    equal = [c for c in codes if c[0] == "equal"]
+    if not equal:
+        return None
+    first, last = equal[0][3], equal[-1][4]
+    count, changed = 0, []
+    for tag, a, b, c, d in codes:
+        if tag == "equal":
+            continue
+        # What stands before the template's first word and after its last is not the notice's.
+        c, d = (c, d) if first <= c and d <= last and c < last else (c, c)
+        count += max(b - a, d - c)
+        changed += [*template[a:b], *words[c:d]]
+    if count > most or any(_NAME.fullmatch(w) or any(ch.isdigit() for ch in w) for w in changed):
+        return None
+    return count, first, last
+
+
+def notices(text: str, most_different: float = 0.2, least_saved: float = 0.25) -> list[Notice]:
+    """The license notices in a text, in order; line is the one where a notice starts, from 0.
+
+    At most ``most_different`` of a template's words may differ, and the
+    template must save ``least_saved`` of the notice's compressed size.  Words
+    before and after the notice don't count.
     """
-    data, words = block.encode(), _words(block)
-    plain = len(zstandard.ZstdCompressor(level=19).compress(data))
-    ranked = sorted(
-        ((1 - len(c.compress(data)) / plain, name, template) for name, template, c in _compressors()), key=lambda x: -x[0]
-    )
-    for saved, name, template in ranked:
-        if saved < 0.25:
-            return None
-        codes = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
-        # What the block has before the template's first word and after its last is not the notice's.
-        codes = [c for c in codes if not (c[0] == "insert" and c[1] in (0, len(template)))]
-        changed = [w for tag, a, b, c, d in codes if tag != "equal" for w in (*template[a:b], *words[c:d])]
-        count = sum(max(b - a, d - c) for tag, a, b, c, d in codes if tag != "equal")
-        if count <= most_different * len(template) and not any(ch.isdigit() for w in changed for ch in w):
-            return name, saved, count
-    return None
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in places]
+    cues, there = _cues(text, [a for a, _ in places]), set(words)
+    found = []
+    for template in _templates():
+        size = len(template.words)
+        most = int(most_different * size)
+        # Too many of the template's words are nowhere in the text.
+        if not template.names <= there or sum(w not in there for w in template.words) > most:
+            continue
+        known, tried = set(template.words), set()
+        for start in sorted({cue - k for cue in cues for k in template.cues}):
+            low, high = max(0, start - most), start + size + most
+            block = words[low:high]
+            if sum(w in known for w in block) < size - most or not template.names <= set(block):
+                continue
+            match = _compare(template.words, block, most)
+            if match is None or (low + match[1], low + match[2]) in tried:
+                continue
+            count, first, last = match[0], low + match[1], low + match[2]
+            tried.add((first, last))
+            begin, end = places[first][0], places[last - 1][1]
+            while begin and not text[begin - 1].isspace() and not text[begin - 1].isalnum():
+                begin -= 1
+            while end < len(text) and not text[end].isspace() and not text[end].isalnum():
+                end += 1
+            data = text[begin:end].encode()
+            plain = len(zstandard.ZstdCompressor(level=19).compress(data))
+            gain = plain - len(template.compressor.compress(data))
+            if gain >= least_saved * plain:
+                found.append((-gain, count, begin, end, Notice(text.count("\n", 0, begin), template.license, gain / plain, count, text[begin:end])))
+    kept = []
+    for _, _, begin, end, notice in sorted(found):
+        if all(end <= a or b <= begin for a, b, _ in kept):
+            kept.append((begin, end, notice))
+    return [notice for *_, notice in sorted(kept)]
+
+
+def match(block: str, most_different: float = 0.2) -> tuple[str, float, int] | None:
+    """License, saved share and differing words of the first notice in a text; None without one."""
+    found = notices(block, most_different)
+    return found[0][1:4] if found else None
 
 
 def license_notices(docs: DataFrame, most_different: float = 0.2) -> DataFrame:
-    """doc_id, line (from 0), license, saved, differing_words and notice for each line with a license notice.
+    """doc_id, line (where it starts, from 0), license, saved, differing_words and notice for each license notice.
 
-    Every line of every text that has a cue word is a candidate.  Null and
-    empty texts have no notices; repeated rows give repeated notices.  Other
-    columns of ``docs`` are not read.
+    A notice may be wrapped over lines or be part of a longer one; see
+    ``notices`` for what counts.  Null and empty texts have no notices; repeated
+    rows give repeated notices.  Other columns of ``docs`` are not read.
     """
-    lines = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [match(x, most_different) for x in batch.column("notice").to_pylist()]
-            kept = [i for i, x in enumerate(found) if x]
-            names, saved, differing = zip(*(found[i] for i in kept)) if kept else ((), (), ())
-            part = batch.take(pa.array(kept, pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(names, pa.string()), pa.array(saved, pa.float64()), pa.array(differing, pa.int32()), part.column(2)],
-                ["doc_id", "line", "license", "saved", "differing_words", "notice"],
-            )
-
-    schema = "doc_id long, line int, license string, saved double, differing_words int, notice string"
-    return lines.where(F.col("notice").rlike(CUES)).mapInArrow(run, schema)
+        for batch in slices(batches, "text"):
+            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            rows = [(i, *notice) for i, text in zip(ids, texts) for notice in notices(text, most_different)]
+            columns = zip(*rows) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("line", pa.int32()), ("license", pa.string()), ("saved", pa.float64()), ("differing_words", pa.int32()), ("notice", pa.string())]
+    )
+    return docs.where(F.col("text").rlike(CUES)).select("doc_id", "text").mapInArrow(
+        run, "doc_id long, line int, license string, saved double, differing_words int, notice string"
+    )

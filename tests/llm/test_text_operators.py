@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,16 @@ def test_license_notices_need_their_wording():
     assert licenses.match("A driving license is needed to rent a car.") is None
 
 
+def test_license_notices_in_prose_and_over_several_lines(spark):
+    texts = dict(licenses.TEMPLATES)
+    wrapped = "/*\n" + "\n".join(f" * {x}" for x in textwrap.wrap(texts["ISC"], 60)) + "\n */"
+    inside = f"{prose(1, 40)}. Licensed under the MIT License. {prose(2, 40)}"
+    rows = [(1, wrapped), (2, f"{prose(3, 9)}\n{inside}\n{texts['MPL-2.0']}"), (3, f"{prose(4, 40)} licensed under the same license"), (4, None), (5, "")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license, r.differing_words) for r in found) == [(1, 1, "ISC", 0), (2, 1, "MIT", 0), (2, 2, "MPL-2.0", 0)]
+    assert {r.notice for r in found if r.license == "MIT"} == {"Licensed under the MIT License."}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Insults are part of the made-up texts on purpose.
     rows = [(i, prose(i, 60) + (" you worthless idiot " if i % 3 == 0 else " ") + prose(i + 1000, 20), float(i % 3 == 0)) for i in range(300)]
