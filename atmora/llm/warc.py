@@ -5,7 +5,9 @@ other header fields are pushed down: each record's header is parsed first, and
 the payload of a record that they rule out is skipped, not decoded.  Writing
 compresses each record by itself, as archives do, starts a new file past a
 size, so that partitions stay small, and lists the files of tasks that
-succeeded; files of lost attempts are never read.
+succeeded; files of lost attempts are never read.  Each write adds a list of its
+own, and an archive is what all lists name.  A write that overwrites also names
+the lists it found, and these no longer count.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ HEADERS = {
     "payload_digest": "warc-payload-digest",
 }
 ARROW_SCHEMA = pa.schema([*((c, pa.string()) for c in HEADERS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-FILE_LIST = "_files.json"
+#: Lists of archive files start and end so.
+FILE_LIST = ("_files", ".json")
 #: An archive file ends with the record that takes it past this many bytes.
 FILE_BYTES = 64_000_000
 #: Payload bytes that are handed to Spark at a time.
@@ -63,6 +66,16 @@ def _files(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _lists(system: fs.FileSystem, path: str) -> dict[str, list[str]]:
+    """The lists in an archive's folder by name."""
+    found = {}
+    for info in system.get_file_info(fs.FileSelector(path)):
+        if info.is_file and info.base_name.startswith(FILE_LIST[0]) and info.base_name.endswith(FILE_LIST[1]):
+            with system.open_input_file(info.path) as f:
+                found[info.base_name] = json.loads(f.read())
+    return found
+
+
 @dataclass
 class ArchiveFile(InputPartition):
     path: str
@@ -131,11 +144,11 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = _files(self.path)
-        listed = f"{path}/{FILE_LIST}"
-        if system.get_file_info(listed).type == fs.FileType.File:
-            with system.open_input_file(listed) as f:
-                return [ArchiveFile(f"{path}/{name}") for name in json.loads(f.read())]
         found = system.get_file_info(path)
+        if not found.is_file and (lists := _lists(system, path)):
+            replaced = {n for names in lists.values() for n in names if n in lists}
+            named = (n for key, names in lists.items() if key not in replaced for n in names)
+            return [ArchiveFile(f"{path}/{n}") for n in named if not n.endswith(FILE_LIST[1])]
         infos = [found] if found.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
         return [ArchiveFile(i.path) for i in infos if i.path.endswith((".warc", ".warc.gz"))]
 
@@ -172,8 +185,9 @@ class WrittenFiles(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict[str, str]):
+    def __init__(self, options: dict[str, str], overwrite: bool):
         self.path = options["path"]
+        self.overwrite = overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         system, path = _files(self.path)
@@ -195,8 +209,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         system, path = _files(self.path)
         system.create_dir(path, recursive=True)
-        with system.open_output_stream(f"{path}/{FILE_LIST}") as out:
-            out.write(json.dumps([n for m in messages if m for n in m.names]).encode())
+        names = [n for m in messages if m for n in m.names]
+        names += _lists(system, path) if self.overwrite else []
+        with system.open_output_stream(f"{path}/{uuid.uuid4().hex.join(FILE_LIST)}") as out:
+            out.write(json.dumps(names).encode())
 
 
 def record(row: dict) -> bytes:
@@ -234,7 +250,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema: T.StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options)
+        return WarcWriter(self.options, overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -137,6 +137,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert back.where("record_type = 'revisit'").count() == 1
 
 
+def test_archives_grow_by_appending(spark, tmp_path):
+    path = f"file://{tmp_path}/archive"
+    for i in (1, 2):
+        back = warc.archive_pages(spark.createDataFrame([(i, None, f"page {i}")], "page_id long, url string, html string"), path)
+        assert sorted(bytes(r.payload) for r in back.collect()) == [b"page 1", b"page 2"][:i]
+    back.where("record_id = 'urn:page:2'").localCheckpoint().write.format("warc").mode("overwrite").save(path)
+    assert [bytes(r.payload) for r in spark.read.format("warc").load(path).collect()] == [b"page 2"]
+
+
 def test_neighbours_of_few_vectors_are_complete(spark):
     random = np.random.default_rng(5)
     rows = [(i, random.normal(size=8).tolist()) for i in range(12)] + [(20, None), (21, [0.0] * 8), (22, [float("nan")] * 8), (23, [None] * 8)]
