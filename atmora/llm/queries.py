@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, digest and kind of every page's record, from an archive written for the purpose and read back."""
     read = warc.archive_pages(_table(spark, tables_dir, "pages"), warc.archive_folder(spark), least_revisit_bytes=0)
     return read.select(
-        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"),
+        F.when(F.col("record_id").startswith("urn:page:"), F.substring_index("record_id", ":", -1).cast("long")).alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

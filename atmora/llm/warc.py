@@ -277,7 +277,9 @@ def archive_pages(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the largest page_id is stored as a response and the others as
     revisits that refer to it; smaller ones are all responses.  A null html is
-    an empty payload.  Rows that repeat the largest page_id are responses each.
+    an empty payload.  Rows that repeat the largest page_id are responses each, and
+    so are pages without a page_id, whose records are named urn:uuid instead of
+    urn:page.
     A payload is compared by its SHA-1 digest, as archives do.
     """
     register(pages.sparkSession)
@@ -287,10 +289,10 @@ def archive_pages(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     latest = _base32(
         pages.groupBy("payload_digest").agg(F.max("page_id").alias("latest")).withColumn("digest", F.col("payload_digest"))
     ).toDF("base32", "latest", "digest")
-    revisit = (F.col("payload_bytes") >= least_revisit_bytes) & (F.col("page_id") < F.col("latest"))
+    revisit = (F.col("payload_bytes") >= least_revisit_bytes) & F.coalesce(F.col("page_id") < F.col("latest"), F.lit(False))
     name = F.lit("urn:page:")
     rows = pages.join(latest, F.col("payload_digest") == F.col("digest")).select(
-        F.concat(name, F.col("page_id").cast("string")).alias("record_id"),
+        F.coalesce(F.concat(name, F.col("page_id").cast("string")), F.concat(F.lit("urn:uuid:"), F.uuid())).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("record_date"),
         "target_uri",

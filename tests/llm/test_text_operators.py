@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from atmora.llm import licenses, lines, near_duplicates, neighbours, packing, quality, repeats, toxicity, warc, word_bpe
+from atmora.llm import licenses, lines, near_duplicates, neighbours, packing, quality, queries, repeats, toxicity, warc, word_bpe
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -137,6 +137,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert back.where("record_type = 'revisit'").count() == 1
 
 
+def test_pages_without_an_id_keep_their_payload(spark, tmp_path):
+    rows = [(None, None, "same"), (None, None, "same"), (3, None, "same"), (None, None, "other")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    back = warc.archive_pages(spark.read.parquet(f"{tmp_path}/pages.parquet"), f"file://{tmp_path}/archive").collect()
+    assert sorted(bytes(r.payload) for r in back) == [b"other", b"same", b"same", b"same"]
+    assert len({r.record_id for r in back}) == 4
+    read = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type) for r in read) == [(0, 4, "response"), (0, 4, "response"), (0, 5, "response"), (3, 4, "response")]
+
+
 def test_archives_grow_by_appending(spark, tmp_path):
     path = f"file://{tmp_path}/archive"
     for i in (1, 2):
