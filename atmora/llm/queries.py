@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmora.llm import (
+    divergence,
     licenses,
     lines,
+    mixture,
     near_duplicates,
     neighbours,
     packing,
@@ -27,6 +29,7 @@ from atmora.llm import (
     warc,
     word_bpe,
 )
+from atmora.llm.storage import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -109,3 +112,23 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix takes of each document when the sources, in order of their names, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = _table(spark, tables_dir, "documents")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    docs = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+    # One row per source.
+    sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    quotas = mixture.shared_quotas(sizes, {s: 1 + i % 3 for i, s in enumerate(ordered)}, most_repeats=3)
+    mixed = mixture.mix(docs.withColumn("sources", F.array("source")), quotas, most_repeats=3)
+    sources = spark.createDataFrame([(s, sizes[s], float(quotas[s])) for s in ordered], "name string, source_size long, target double")
+    joined = mixed.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return joined.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each of them off."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
