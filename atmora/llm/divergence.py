@@ -27,7 +27,11 @@ HELD = 500_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """lang, source, term, how often it occurs there (n) and in how many documents (documents)."""
+    """lang, source, term, how often it occurs there (n) and in how many documents (documents).
+
+    Tasks add up their own counts, so rows go straight to the shuffle by lang
+    and term, which the next grouping by these needs as well.
+    """
 
     def rows(found: dict, documents: dict) -> pa.RecordBatch:
         keys = [(*key, term, n, documents[key][term]) for key, terms in found.items() for term, n in terms.items()]
@@ -51,7 +55,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield rows(found, documents)
 
     counted = docs.mapInArrow(run, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -127,8 +131,7 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, most_terms: int
     report all their pairs.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stored(term_counts(docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(
+    kept = term_counts(docs).groupBy("lang", "term").agg(
         F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("found")
     )
     kept = stored(kept.where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")

@@ -160,7 +160,8 @@ def test_hard_negatives_equal_an_exhaustive_search(spark, monkeypatch):
 
 def test_coordinate_ranges_keep_all_that_reach_the_score_and_few_others_in_clustered_vectors():
     random = np.random.default_rng(1)
-    vectors = np.floor(256 * (random.normal(size=(100, 16))[np.arange(20_000) % 100] + 0.1 * random.normal(size=(20_000, 16))))
+    vectors = random.normal(size=(100, 16))[np.arange(20_000) % 100] + 0.1 * random.normal(size=(20_000, 16))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     anchor, reached, scored = vectors[0], 0, 0
     length, least = float(np.sqrt(anchor @ anchor)), 0.9 * (anchor @ anchor)
     for part in hard_negatives.buckets(vectors):
