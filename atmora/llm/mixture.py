@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from atmora.llm.storage import stored
 
+#: Patterns whose plan goes to every executor; with more, Spark chooses the join.
+BROADCAST_PATTERNS = 100_000
+
 
 def shared_quotas(sizes: Mapping[str | None, int], weights: Mapping[str | None, int], most_repeats: int) -> dict[str | None, Fraction]:
     """Each source's part by weight of all words, at most ``most_repeats`` times its own; the others share the excess."""
@@ -154,6 +157,9 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, float], most_repeats: int =
     fitting = open_rows.withColumn("_more", F.explode(more)).where(off < F.col("_left"))
     fitting = fitting.groupBy("_pattern").agg(F.min(F.struct(off.alias("off"), "_more", "_draw")).alias("_fits"))
     plan = plan.join(fitting, "_pattern", "left")
+    if len(patterns) <= BROADCAST_PATTERNS:
+        # Otherwise a pattern with many documents could land in one task.
+        plan = F.broadcast(plan)
 
     again = F.when(F.col("_draw") == F.col("_fits._draw"), F.col("_fits._more")).otherwise(0)
     taken = F.coalesce("size", F.lit(0)).cast("long") * (uses + again)
