@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         links = stored(_closer(_closer(links, larger=True), larger=False), "links")
-        new = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.sum("b")).first()
+        new = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.sum(F.hash("b").cast("long"))).first()
         if new == state:
             break
         state = new

@@ -6,17 +6,17 @@ batch by batch, and a pair is dropped once the posterior probability that its
 similarity reaches the threshold is below the accepted miss probability.  What
 is left is confirmed on the full sets.
 
-A band's bucket is never expanded into pairs while it can be avoided: rounds
-compare its members with one of them, a different one each round, and members
-that are already connected need no further comparison.  When few pairs are
-left between unconnected members, all of those are compared.
+A crowded bucket is never expanded into pairs.  Rounds compare its members with
+one of them, a different one each round, which connects nearly all that belong
+together.  Members that are still apart can only be alike if they share one of
+their rarest shingles, so pairs that do are the candidates that remain.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,12 @@ from atmora.llm.storage import stored
 #: Signature layout: a candidate pair agrees in all hashes of a band.  Sets of similarity 0.8 share none of 36 bands of 6 in 2 of 100,000 cases, and sets of 0.3 rarely share one.
 BANDS, BAND_HASHES = 36, 6
 HASHES = BANDS * BAND_HASHES
-#: Rounds of comparisons with one member of each bucket, at most, before all open pairs are compared.
-ROUNDS = 8
+#: Rounds of comparisons with one member of each bucket.
+ROUNDS = 3
+#: Members of a bucket that are all compared with each other.
+FEW = 16
+#: Sizes of sets are grouped by this factor when their rarest shingles are compared.
+SIZE_STEP = 1.02
 #: Signature hashes compared at a time.
 BATCH = 24
 
@@ -74,7 +78,7 @@ def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the shingle set (low, high) and its MinHash signature."""
+    """doc_id, n_shingles, a 128-bit digest of the shingle set (low, high), a key per band and a byte per MinHash value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -91,13 +95,18 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     hashed = ((values * multiplier) >> np.uint64(32)).astype(np.uint32)
                     signature[full, k] = np.minimum.reduceat(hashed, at)
             low, high = digests.view(np.int64)
-            packed = pa.Array.from_buffers(pa.binary(4 * HASHES), len(batch), [None, pa.py_buffer(signature)])
+            keys = np.zeros((len(batch), BANDS), np.uint64)
+            for k in range(BAND_HASHES):
+                keys = mix(keys * np.uint64(2 * k + 3) + signature[:, k::BAND_HASHES])
+            keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))
+            packed = pa.Array.from_buffers(pa.binary(HASHES), len(batch), [None, pa.py_buffer(signature.astype(np.uint8))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(low), pa.array(high), packed.cast(pa.binary())],
-                ["doc_id", "n_shingles", "low", "high", "signature"],
+                [batch.column("doc_id"), pa.array(counts), pa.array(low), pa.array(high), bands, packed.cast(pa.binary())],
+                ["doc_id", "n_shingles", "low", "high", "bands", "signature"],
             )
 
-    schema = "doc_id long, n_shingles long, low long, high long, signature binary"
+    schema = "doc_id long, n_shingles long, low long, high long, bands array<long>, signature binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -119,13 +128,14 @@ def fewest_matches(threshold: float, miss: float) -> tuple[int, ...]:
 
     With a uniform prior, the similarity after m matches in n hashes exceeds t
     with the probability that n + 1 trials of chance t succeed at most m times.
+    Comparing a byte of each hash finds a few matches more, never fewer.
     """
     least = []
     for n in range(BATCH, HASHES + 1, BATCH):
         chance, m = 0.0, -1
         while chance < miss:
             m += 1
-            chance += comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
+            chance += math.comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
         least.append(m)
     return tuple(least)
 
@@ -137,7 +147,7 @@ def _plausible(pairs: DataFrame, threshold: float, miss: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, HASHES) for c in ("left", "right")
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("left", "right")
             )
             alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
             for k, fewest in enumerate(least):
@@ -161,59 +171,81 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
+def _sharing_rare(members: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of members (id, component) in different components that may be alike, by their rarest shingles.
+
+    Sets of x and y shingles are alike only if they share at least
+    s = t / (1 + t) * (x + y).  With all shingles in one order, the first
+    x - s + 1 of one set then meet the first y - s + 1 of the other.  Rare
+    shingles come first, and sizes are grouped so that both sides know s.
+    """
+    items = stored(full.join(members, "id").select("id", "component", F.explode("shingles").alias("shingle")), "open-shingles")
+    rarity = items.groupBy("shingle").agg(F.count("*").alias("n"))
+    ordered = items.join(rarity, "shingle").groupBy("id", "component")
+    ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("shingles"))
+    size = F.size("shingles")
+
+    def group(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-9)
+
+    # One entry for each group of sizes that an alike set may have.
+    groups = F.sequence(group(size * threshold) - 1, group(size / threshold) + 1)
+    entries = ordered.select("id", "component", "shingles", F.explode(groups).alias("other"))
+    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6, size * threshold)
+    shared = F.ceil((size + smallest) * (threshold / (1 + threshold)) - 1e-6)
+    first = F.slice("shingles", 1, F.greatest(size - shared + 1, F.lit(0)).cast("int"))
+    own, other = group(size), F.col("other")
+    key = F.xxhash64(F.least(own, other), F.greatest(own, other), "shingle")
+    entries = entries.withColumn("shingle", F.explode(first)).select("id", "component", key.alias("key"))
+    entries = stored(entries.distinct(), "rare-shingles")
+
+    # Members of a key's main component needn't meet each other.
+    parts = entries.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    main = parts.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    entries = entries.join(main.drop("parts"), "key")
+    apart = entries.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("left"))
+    pairs = apart.join(entries.select("key", F.col("id").alias("b"), F.col("component").alias("right")), "key").where("left != right")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: float, miss: float) -> DataFrame:
-    """id and component for distinct sets (id, n_shingles, signature) that are linked with another."""
+    """id and component for distinct sets (id, n_shingles, bands, signature) that are linked with another."""
 
     def alike(a: str, b: str) -> Column:
         """Sets of very different sizes can't be similar."""
         return F.least(a, b) >= (threshold - 1e-9) * F.greatest(a, b)
 
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * BAND_HASHES) + 1, F.lit(4 * BAND_HASHES))),
-    )
-    keys = sets.select("id", "n_shingles", F.explode(bands).alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    keys = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(keys.join(shared, "bucket"), "buckets")
     wanted = members.select("id").distinct()
-    signatures = stored(sets.join(wanted, "id", "left_semi"), "signatures")
+    signatures = stored(sets.select("id", "signature").join(wanted, "id", "left_semi"), "signatures")
     full = stored(shingle_sets(docs.join(wanted.toDF("doc_id"), "doc_id", "left_semi"), shingle_words).dropDuplicates(["id"]), "sets")
 
-    def plausible(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("left"))
         right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("right"))
-        return _plausible(pairs.distinct().join(left, "a").join(right, "b"), threshold, miss)
-
-    links, found, turn = None, None, 0
-    while True:
-        known = members.withColumn("component", F.col("id"))
-        if found is not None:
-            known = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        known = stored(known, "members")
-        # Pairs between members of a bucket that are not connected yet.
-        parts = known.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-        open_pairs, rows = (
-            parts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-            .agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)))
-            .first()
-        )
-        last = open_pairs <= rows / 4 or turn == ROUNDS
-        if last:
-            other = known.toDF(*(f"other_{c}" for c in known.columns))
-            pairs = known.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("component") < F.col("other_component")) & alike("n_shingles", "other_n_shingles"))
-            pairs = plausible(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")))
-        else:
-            turn_order = F.xxhash64("id", F.lit(turn))
-            hubs = known.groupBy("bucket").agg(F.min(F.struct(turn_order.alias("turn"), "id", "component", "n_shingles")).alias("hub"))
-            pairs = known.join(hubs, "bucket").where((F.col("component") != F.col("hub.component")) & alike("n_shingles", "hub.n_shingles"))
-            # One hub for each member, the same for most of a group; the others stay open.
-            pairs = plausible(pairs.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.id").alias("b")))
-        new = _confirmed(pairs.select("a", "b"), full, threshold)
-        links = stored(new if links is None else links.union(new), "near-links")
-        found = stored(components(links), "components")
-        if last:
-            return found
-        turn += 1
+        near = _plausible(pairs.distinct().join(left, "a").join(right, "b"), threshold, miss)
+        return stored(_confirmed(near.select("a", "b"), full, threshold), "near-links")
+
+    few = members.where(F.col("members") <= FEW)
+    other = few.select(F.col("id").alias("other"), "bucket", F.col("n_shingles").alias("other_n"))
+    pairs = few.join(other, "bucket").where((F.col("id") < F.col("other")) & alike("n_shingles", "other_n"))
+    links = linked(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
+
+    crowded = members.where(F.col("members") > FEW)
+    for turn in range(ROUNDS):
+        hubs = crowded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("turn"), "id", "n_shingles")).alias("hub"))
+        pairs = crowded.join(hubs, "bucket").where((F.col("id") != F.col("hub.id")) & alike("n_shingles", "hub.n_shingles"))
+        # One hub for each member, the same for most of a group.
+        pairs = pairs.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.id").alias("b"))
+        links = links.union(linked(pairs))
+
+    found = stored(components(links), "components")
+    known = crowded.select("id", "bucket").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    apart = stored(known.join(split, "bucket", "left_semi").select("id", "component").distinct(), "members-apart")
+    return stored(components(links.union(linked(_sharing_rare(apart, full, threshold)))), "components")
 
 
 def near_duplicates(
@@ -234,11 +266,11 @@ def near_duplicates(
     drawn = stored(sketches(docs, shingle_words), "sketches")
     set_key = ["n_shingles", "low", "high"]
     # The signature follows from the set, so any copy's will do.
-    sets = drawn.where("n_shingles > 0").groupBy(*set_key).agg(F.min("doc_id").alias("id"), F.max("signature").alias("signature"))
+    sets = drawn.where("n_shingles > 0").groupBy(*set_key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     sets = stored(sets, "distinct-sets")
-    found = _groups(sets.select("id", "n_shingles", "signature"), docs, shingle_words, threshold, miss)
+    found = _groups(sets.select("id", "n_shingles", "bands", "signature"), docs, shingle_words, threshold, miss)
     classes = sets.join(found, "id", "left").select(*set_key, F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
-    return drawn.drop("signature").join(classes, set_key, "left").select(
+    return drawn.drop("bands", "signature").join(classes, set_key, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )

@@ -112,51 +112,56 @@ def divergence(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame) -> DataFrame:
+    """Add all that a verdict needs of each text: the counts of ``measures`` and the ``histograms``."""
+    return histograms(measures(docs))
+
+
+def language_references(counted: DataFrame) -> DataFrame:
     """Per value of lang, the shares of character classes and of common words over all its documents."""
 
     def total(name: str, size: int) -> Column:
         return _shares(F.array(*(F.sum(F.col(name)[i]) for i in range(size))))
 
-    return (
-        histograms(docs.select("lang", "text"))
-        .groupBy(F.col("lang").alias("_lang"))
-        .agg(
-            total("_characters", len(CHARACTER_CLASSES) + 1).alias("_language_characters"),
-            total("_common", len(COMMON_WORDS) + 1).alias("_language_common"),
-        )
+    return counted.groupBy(F.col("lang").alias("_lang")).agg(
+        total("_characters", len(CHARACTER_CLASSES) + 1).alias("_language_characters"),
+        total("_common", len(COMMON_WORDS) + 1).alias("_language_common"),
     )
 
 
-def assess(
-    docs: DataFrame,
+def judge(
+    counted: DataFrame,
     least_words: int = 50,
     most_repeated: float = 0.5,
     most_divergence: float = 0.23,
     compared_words: int = 100,
 ) -> DataFrame:
-    """Add the counts of ``measures``, base_failed, kept, character_distance and word_distance.
+    """Replace the histograms of ``measured`` documents by base_failed, kept, character_distance and word_distance.
 
     A document fails the base rules with fewer than ``least_words`` words, or
     with more than ``most_repeated`` of them in repeated windows.  Others are
     kept unless the mean of their two distances from their language's reference
     exceeds ``most_divergence``.  That test waits for ``compared_words`` words:
-    the histograms of fewer say little.
-
-    A null lang is a language of its own.  The texts are read twice: once for
-    the references, which are a row per language, once for the verdicts.
-    Repeated rows get equal verdicts; other columns stay as they are.  A column
-    of an added name is an error.
+    the histograms of fewer say little.  A null lang is a language of its own.
     """
-    references = stored(language_references(docs), "languages")
-    step = histograms(measures(docs)).join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    counted = stored(counted, "measured")
+    references = stored(language_references(counted), "languages")
+    step = counted.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     step = step.withColumn("character_distance", divergence(_shares(F.col("_characters")), F.col("_language_characters")))
     step = step.withColumn("word_distance", divergence(_shares(F.col("_common")), F.col("_language_common")))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     far = (F.col("n_words") >= compared_words) & (
         F.col("character_distance") + F.col("word_distance") > 2 * most_divergence
     )
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return step.select(
-        *docs.columns, *counts, failed.alias("base_failed"), (~failed & ~far).alias("kept"), "character_distance", "word_distance"
-    )
+    columns = [c for c in counted.columns if c not in ("_characters", "_common")]
+    return step.select(*columns, failed.alias("base_failed"), (~failed & ~far).alias("kept"), "character_distance", "word_distance")
+
+
+def assess(docs: DataFrame, **limits: float) -> DataFrame:
+    """Add the counts of ``measures`` and the verdict of ``judge``, with its limits, to documents.
+
+    The texts are measured once, and the verdicts follow from what that gave.
+    Repeated rows get equal verdicts; other columns stay as they are.  A column
+    of an added name is an error.
+    """
+    return judge(measured(docs), **limits)

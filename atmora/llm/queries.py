@@ -61,7 +61,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances from the language's reference and the verdict, per document."""
-    return quality.assess(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge(quality.measured(docs).drop("text")).drop("lang")
 
 
 def site_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:

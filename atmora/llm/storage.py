@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from atmora.session import scratch_path
 
+#: Drops a query's shuffle files when it ends, instead of when Spark's driver next frees memory.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it as read from there.
 
     Later steps then start from files: a lost executor costs a re-read, not
     the work that led up to the table, and each of several uses is a scan.
+    The shuffles behind the table are dropped once it is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
