@@ -152,7 +152,7 @@ def test_archives_grow_by_appending(spark, tmp_path):
     for i in (1, 2):
         back = warc.archive_pages(spark.createDataFrame([(i, None, f"page {i}")], "page_id long, url string, html string"), path)
         assert sorted(bytes(r.payload) for r in back.collect()) == [b"page 1", b"page 2"][:i]
-    back.where("record_id = 'urn:page:2'").localCheckpoint().write.format("warc").mode("overwrite").save(path)
+    back.where("record_id = 'urn:page:2'").checkpoint().write.format("warc").mode("overwrite").save(path)
     assert [bytes(r.payload) for r in spark.read.format("warc").load(path).collect()] == [b"page 2"]
 
 
@@ -188,3 +188,38 @@ def test_toxicity_on_held_out_rows(spark):
     held = toxicity.score(table, model).where("doc_id >= 240").collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 == 0) for r in held]) > 0.95
     assert toxicity.score(table.limit(0), model).count() == 0
+
+
+def test_large_groups_of_near_copies_with_large_ids(spark, monkeypatch):
+    # Copies with one to fifteen changed words: some link only through others, some with none.
+    random, base, first = np.random.default_rng(8), prose(1, 120).split(), 2**63 - 1000
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for k in random.choice(120, random.integers(1, 16), replace=False):
+            words[k] = str(random.choice(["red", "green", "blue", f"own{i}"]))
+        rows.append((first + i, " ".join(words)))
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    root = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if root[b] < root[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    root[a], changed = root[b], True
+    assert 10 < len(set(root.values())) < 200
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "ROUNDS", 1)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table, shingle_words=2).collect()} == root
+
+
+def test_verdicts_follow_from_counts_and_distances(spark):
+    plain = [(i, prose(i, 150), "en") for i in range(30)]
+    odd = [(100, "12 34 %% ## " * 60 + prose(3, 60), "en"), (101, "a b c " * 60, "en"), (102, prose(5, 49), "en"), (103, None, "en"), (104, prose(6, 150), None)]
+    table = spark.createDataFrame(plain + odd, "doc_id long, text string, lang string")
+    out = {r.doc_id: r for r in quality.assess(table.union(table.where("doc_id = 104"))).collect()}
+    assert all(out[i].kept and not out[i].base_failed for i in [*range(30), 104])
+    assert [out[i].base_failed for i in (100, 101, 102, 103)] == [True, True, True, True]
+    assert out[104].character_distance == out[104].word_distance == 0
+    assert quality.assess(table.limit(0)).count() == 0
