@@ -21,6 +21,20 @@ def _documents(columns: list[str], changed: DataFrame) -> DataFrame:
     return changed.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add _row, a number that only equal documents share: doc_id, or a hash where that is null or names several texts.
+
+    The hashes lie above the ids in use, so of equal passages the one in a
+    document with an id of its own counts as the earlier.
+    """
+    text = F.xxhash64("text", F.col("text").isNull())
+    unclear = docs.groupBy("doc_id").agg(F.min(text).alias("_least"), F.max(text).alias("_most")).where("_least != _most or doc_id is null")
+    unclear = unclear.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_unclear"))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", text), 2) + F.lit(2**62)
+    joined = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*docs.columns, F.when(F.col("_unclear"), hashed).otherwise(F.col("doc_id")).alias("_row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.assess(docs).where("kept").select(*docs.columns)
@@ -32,16 +46,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, once; documents without a doc_id leave, as nothing can refer to them."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=5, threshold=0.8)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near duplicates, once; what has no words is a duplicate only of an equal row."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, threshold=0.8)
+    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left leave."""
-    cut = repeats.remove_repeats(docs, window=50, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text").join(cut, "doc_id")
-    return _documents(docs.columns, rest.where(F.translate("text", quality.SPACES, "") != ""))
+    rows = _numbered(docs)
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    cut = repeats.remove_repeats(texts, window=50, whole_characters=True).select(F.col("doc_id").alias("_row"), F.col("kept").cast("string").alias("text"))
+    rest = rows.drop("text").join(cut.where(F.translate("text", quality.SPACES, "") != ""), "_row")
+    return _documents(docs.columns, rest)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
