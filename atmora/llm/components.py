@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmora.llm.storage import stored
+from atmora.llm.storage import frees_tables, stored
 
 
 def _closer(links: DataFrame, larger: bool) -> DataFrame:
@@ -20,6 +20,7 @@ def _closer(links: DataFrame, larger: bool) -> DataFrame:
     return found.where("a != b").distinct()
 
 
+@frees_tables
 def components(links: DataFrame) -> DataFrame:
     """id and component, the smallest id reachable, for every id in a link (columns a and b).
 

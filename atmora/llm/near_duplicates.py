@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from atmora.llm.arrow_text import slices, text_bytes
 from atmora.llm.components import components
 from atmora.llm.hashing import SpanHasher, mix
-from atmora.llm.storage import stored
+from atmora.llm.storage import frees_tables, stored
 
 #: Signature layout: a candidate pair agrees in all hashes of a band.  Sets of similarity 0.8 share none of 36 bands of 6 in 2 of 100,000 cases, and sets of 0.3 rarely share one.
 BANDS, BAND_HASHES = 36, 6
@@ -194,17 +194,19 @@ def _sharing_rare(members: DataFrame, full: DataFrame, threshold: float) -> Data
     smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6, size * threshold)
     shared = F.ceil((size + smallest) * (threshold / (1 + threshold)) - 1e-6)
     first = F.slice("shingles", 1, F.greatest(size - shared + 1, F.lit(0)).cast("int"))
-    own, other = group(size), F.col("other")
-    key = F.xxhash64(F.least(own, other), F.greatest(own, other), "shingle")
-    entries = entries.withColumn("shingle", F.explode(first)).select("id", "component", key.alias("key"))
-    entries = stored(entries.distinct(), "rare-shingles")
+    own = group(size)
+    key = F.xxhash64(F.least("own", "other"), F.greatest("own", "other"), "shingle")
+    entries = entries.select("*", own.alias("own")).withColumn("shingle", F.explode(first))
+    entries = stored(entries.select("id", "component", "own", "other", key.alias("key")), "rare-shingles")
 
     # Members of a key's main component needn't meet each other.
     parts = entries.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
     main = parts.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     entries = entries.join(main.drop("parts"), "key")
-    apart = entries.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("left"))
-    pairs = apart.join(entries.select("key", F.col("id").alias("b"), F.col("component").alias("right")), "key").where("left != right")
+    apart = entries.where("component != main").select("key", "own", "other", F.col("id").alias("a"), F.col("component").alias("left"))
+    # Each side looks for sets of the other's size.
+    facing = entries.select("key", F.col("other").alias("own"), F.col("own").alias("other"), F.col("id").alias("b"), F.col("component").alias("right"))
+    pairs = apart.join(facing, ["key", "own", "other"]).where("left != right")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -241,13 +243,14 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: flo
         pairs = pairs.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.id").alias("b"))
         links = links.union(linked(pairs))
 
-    found = stored(components(links), "components")
+    found = components(links)
     known = crowded.select("id", "bucket").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     apart = stored(known.join(split, "bucket", "left_semi").select("id", "component").distinct(), "members-apart")
-    return stored(components(links.union(linked(_sharing_rare(apart, full, threshold)))), "components")
+    return components(links.union(linked(_sharing_rare(apart, full, threshold))))
 
 
+@frees_tables
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss: float = 1e-6
 ) -> DataFrame:
