@@ -15,12 +15,16 @@ def _number(x, vtype):
     return isinstance(x, (int, float))
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def reason(body, indicators):
     """First reason a body cannot be flattened, or None; ``indicators`` is [(name, type)]."""
     if body is None:
         return "malformed_json"
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_constant)
     except ValueError:
         return "malformed_json"
     if not isinstance(doc, dict):
