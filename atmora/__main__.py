@@ -14,6 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from atmora.errors import RunFailed
 from atmora.feeds import load_feed_specs
 from atmora.plans import jobs, pipeline
 from atmora.sources import tables
@@ -51,11 +52,17 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName(f"atmora-{args.command}").getOrCreate()
     if args.command == "run":
-        df = _analyses()[args.analysis](spark, args.tables)
+        analysis, failure = _analyses()[args.analysis], None
+        try:
+            df = getattr(analysis, "job", analysis)(spark, args.tables)
+        except RunFailed as failed:
+            df, failure = failed.result, failed
         writer = df.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)
+        if failure:
+            raise failure
     elif args.command == "backfill":
         specs = load_feed_specs(tables.feeds(spark, args.tables))
         pipeline.backfill(tables.fetches(spark, args.tables), specs, args.store, args.first, args.last)

@@ -62,20 +62,32 @@ def current_air(air_rows: DataFrame) -> DataFrame:
 def to_silver(joined: DataFrame) -> DataFrame:
     """Order the joined columns as silver and read ``time`` as a time stamp.
 
+    Columns beyond the two forecast feeds' own follow in the order of the join.
+
     Only matched hours may be cast: an unmatched malformed hour must not fail
     the job.  The cast therefore leaves through a one-row ``inline``, which
     filters on ``time`` (such as the not-null filters Spark infers for a
     later join on it) cannot cross; filters on the other columns still reach
     the scans.
     """
-    others = [c for c in SILVER_COLUMNS if c != "time"]
+    others = [c for c in SILVER_COLUMNS if c != "time" and c in joined.columns]
+    others += [c for c in joined.columns if c not in ("run_date", *SILVER_COLUMNS)]
     cast = F.inline(F.array(F.struct(strict_hour_stamp("time").alias("time"))))
     return joined.select("run_date", *others, cast).select("run_date", "time", *others)
 
 
+def merge_feeds(frames: Sequence[DataFrame]) -> DataFrame:
+    """Silver rows of any list of feeds (run_date, city_name, time and indicators), with all their indicators.
+
+    An hour that one of the feeds lacks is left out, and an indicator that an
+    earlier feed has gets the suffix ``_right``.
+    """
+    return to_silver(join_feeds(frames))
+
+
 def silver_from_rows(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:
     """Silver rows from flattened feeds: latest fetch per side, joined, cast."""
-    return to_silver(join_feeds([current_weather(weather_rows), current_air(air_rows)]))
+    return merge_feeds([current_weather(weather_rows), current_air(air_rows)])
 
 
 def unmatched_rows(weather_rows: DataFrame, air_rows: DataFrame) -> DataFrame:

@@ -10,20 +10,40 @@ analysis and input folder, and return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atmora.errors import RunFailed
 from atmora.feeds import load_feed_specs
-from atmora.operators import align, flatten, forecasts, polling, profile, regression, reports, requests, snapshot
+from atmora.operators import align, episodes, flatten, forecasts, polling, profile, regression, reports, requests, snapshot
 from atmora.plans import layers, pipeline
 from atmora.session import store_root
-from atmora.sources import landing, tables
+from atmora.sources import http, tables
 from atmora.streaming import refresh
 
 BY_CITY = ("run_date", "city_name")
 
 
+def _rows_of(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The rows that ``job`` leaves behind, whether or not it fails after its writes.
+
+    The job itself, which tells its caller of the failure, is the attribute ``job``.
+    """
+
+    @wraps(job)
+    def rows(spark: SparkSession, d: str) -> DataFrame:
+        try:
+            return job(spark, d)
+        except RunFailed as failed:
+            return failed.result
+
+    rows.job = job
+    return rows
+
+
 def _store(spark: SparkSession, name: str, tables_dir: str) -> str:
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{store_root(spark)}/{name}/{tag}"
@@ -175,9 +195,9 @@ def data_profile(spark: SparkSession, d: str) -> DataFrame:
     """The profile per run date, written with the measure statistics beside it."""
     root = _store(spark, "data_profile", d)
     silver = layers.write_silver(_silver(spark, d), root, _row_dates(spark, d))
-    layers._write_by_date(profile.summary_statistics(silver), f"{root}/profile/summary_statistics")
+    layers.write_by_date(profile.summary_statistics(silver), f"{root}/profile/summary_statistics")
     built = profile.data_profile(silver)
-    layers._write_by_date(built, f"{root}/profile/data_profile")
+    layers.write_by_date(built, f"{root}/profile/data_profile")
     dates = silver.select("run_date").distinct()
     return (
         layers.read_written(spark, f"{root}/profile/data_profile", built.schema)
@@ -197,6 +217,16 @@ def latest_forecast_series(spark: SparkSession, d: str) -> DataFrame:
     return forecasts.latest_forecast_series(_silver(spark, d))
 
 
+def pollution_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """Episodes of bad air per city: unbroken hours with a 24-hour mean of PM2.5 above the WHO guideline."""
+    return episodes.pollution_episodes(forecasts.latest_forecast_series(_silver(spark, d)))
+
+
+def local_daily_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Weather and PM2.5 per city and local calendar day, for those who plan by them."""
+    return episodes.local_daily_summary(forecasts.latest_forecast_series(_silver(spark, d)), tables.locations(spark, d))
+
+
 def forecast_revision_spread(spark: SparkSession, d: str) -> DataFrame:
     return forecasts.forecast_revision_spread(_silver(spark, d))
 
@@ -275,17 +305,10 @@ def bronze_air_quality(spark: SparkSession, d: str) -> DataFrame:
     return _bronze(spark, d, "air_quality_data", "bronze_air_quality")
 
 
+@_rows_of
 def landing_ingest(spark: SparkSession, d: str) -> DataFrame:
-    """Land status-200 responses; the run fails after the write if any was rejected.
-
-    A run with rejected responses ends in failure after its write; this
-    analysis returns the landed rows that such a run leaves behind.
-    """
-    path = f"{_store(spark, 'landing_ingest', d)}/landing"
-    try:
-        return landing.land_or_fail(tables.fetches(spark, d), path)
-    except landing.RejectedResponses as failed:
-        return failed.landed
+    """Land status-200 responses and count the others; the job fails after its writes if there are any."""
+    return pipeline.ingest(tables.fetches(spark, d), _store(spark, "landing_ingest", d))
 
 
 def landing_to_silver(spark: SparkSession, d: str) -> DataFrame:
@@ -299,14 +322,24 @@ def backfill(spark: SparkSession, d: str) -> DataFrame:
     return pipeline.backfill(fetches, _specs(spark, d), _store(spark, "backfill", d), bounds["a"], bounds["b"])
 
 
+@_rows_of
 def end_to_end_run(spark: SparkSession, d: str) -> DataFrame:
-    """Run the latest run date end to end; requests without a usable document."""
+    """Run every run date from requests to reports; requests without a usable document.
+
+    The job fails after its writes if any response had a status other than 200.
+    """
+    return pipeline.run(tables.locations(spark, d), tables.fetches(spark, d), _specs(spark, d), _store(spark, "end_to_end_run", d))
+
+
+@_rows_of
+def fetch_to_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Send the requests of every run date, answered from the recorded responses, and build the reports from the answers.
+
+    The job fails after its writes if a request got no valid document.
+    """
     fetches = tables.fetches(spark, d)
-    day = fetches.agg(F.max("run_date").alias("d")).first()["d"]
-    try:
-        return pipeline.run_date(tables.locations(spark, d), fetches, _specs(spark, d), _store(spark, "end_to_end_run", d), day)
-    except pipeline.RunFailed as failed:
-        return failed.result
+    root, dates = _store(spark, "fetch_to_reports", d), layers.run_dates(fetches)
+    return pipeline.fetch_and_report(tables.locations(spark, d), _specs(spark, d), root, dates, http.replay(fetches))
 
 
 # Streaming -----------------------------------------------------------------------------

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
 from atmora.feeds import FeedSpec
 from atmora.operators import reports
-from atmora.operators.align import join_feeds, to_silver
+from atmora.operators.align import merge_feeds
 from atmora.operators.flatten import flatten_feed, parse_documents, quarantine
 from atmora.sources.landing import _exists
 
@@ -68,7 +68,7 @@ def _clear_dates(df: DataFrame, path: str, fmt: str, days, options) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _write_by_date(df: DataFrame, path: str, fmt: str = "parquet", dates=None, **options) -> None:
+def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", dates=None, **options) -> None:
     """Write ``df`` by run date, replacing each date it has rows for.
 
     ``dates`` are the run dates being rebuilt.  A rebuilt date that ends up
@@ -119,12 +119,12 @@ def build_bronze(
     # Keep what quarantine and flattening read (reason, time and typed
     # arrays); the raw body and hourly text would double the checkpoint.
     parsed = parsed.drop("body", "fetches", "_hourly").checkpoint(eager=True)
-    _write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
+    write_by_date(quarantine(parsed), f"{root}/quarantine", dates=dates)
     out = {}
     for name, spec in specs.items():
         rows = flatten_feed(parsed, spec, specs)
         path = bronze_path(root, name)
-        _write_by_date(rows, path, dates=dates)
+        write_by_date(rows, path, dates=dates)
         cols = ["run_date", "city_name", "location_id", "fetch_id", "time"] + [n for n, _ in spec.typed_indicators]
         out[name] = _written(read_written(spark, path, rows.schema), dates, parsed).select(*cols)
     return out
@@ -135,10 +135,10 @@ def build_silver(bronze: Mapping[str, DataFrame], feed_order: Sequence[str], roo
     frames = []
     for name in feed_order:
         frames.append(bronze[name].drop("location_id", "fetch_id"))
-    silver = to_silver(join_feeds(frames))
+    silver = merge_feeds(frames)
     path = f"{root}/silver"
-    _write_by_date(silver, path, dates=dates)
-    return _written(read_written(silver.sparkSession, path, SILVER_SCHEMA), dates, frames[0]).select("run_date", *SILVER_COLUMNS)
+    write_by_date(silver, path, dates=dates)
+    return _written(read_written(silver.sparkSession, path, silver.schema), dates, frames[0]).select(*silver.columns)
 
 
 def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace") -> DataFrame:
@@ -152,10 +152,10 @@ def write_silver(silver: DataFrame, root: str, dates=None, mode: str = "replace"
     if mode == "append":
         silver.write.mode("append").partitionBy("run_date").parquet(path)
     elif mode == "replace":
-        _write_by_date(silver, path, dates=dates)
+        write_by_date(silver, path, dates=dates)
     else:
         raise ValueError(f"unknown silver write mode: {mode}")
-    return _written(read_written(silver.sparkSession, path, SILVER_SCHEMA), dates, silver).select("run_date", *SILVER_COLUMNS)
+    return _written(read_written(silver.sparkSession, path, silver.schema), dates, silver).select(*silver.columns)
 
 
 def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
@@ -175,7 +175,7 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
         ordered = report.repartition(F.col("run_date")).sortWithinPartitions(
             F.col("run_date"), F.col(sort_col).asc_nulls_first()
         )
-        _write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
+        write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
         written = (
             _written(read_written(spark, path, report.schema, fmt="csv", header="true"), dates, silver)
             .groupBy("run_date")

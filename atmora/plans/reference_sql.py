@@ -247,6 +247,27 @@ SELECT city_name, time, run_date, temperature_2m, relative_humidity_2m, precipit
 FROM (SELECT *, row_number() OVER (PARTITION BY city_name, time ORDER BY run_date DESC) AS rn FROM silver)
 WHERE rn = 1""")
 
+_SERIES = "(SELECT *, row_number() OVER (PARTITION BY city_name, time ORDER BY run_date DESC) AS rn FROM silver)"
+
+POLLUTION_EPISODES_SQL = _with_silver(f"""
+SELECT city_name, min(time) AS start_time, max(time) AS end_time, count(*) AS hours, max(mean_24h) AS peak_mean
+FROM (SELECT *, time - to_hours(row_number() OVER (PARTITION BY city_name ORDER BY time)) AS stretch
+      FROM (SELECT city_name, time, CASE WHEN count(pm2_5) OVER day >= 18 THEN avg(pm2_5) OVER day END AS mean_24h
+            FROM {_SERIES} WHERE rn = 1 AND time = date_trunc('hour', time)
+            WINDOW day AS (PARTITION BY city_name ORDER BY time RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW))
+      WHERE mean_24h > 15 * (1 + 1e-9))
+GROUP BY city_name, stretch""")
+
+LOCAL_DAILY_SUMMARY_SQL = _with_silver(f"""
+SELECT s.city_name, CAST(time + to_minutes(minutes) AS DATE) AS local_date, count(*) AS hours,
+       min(temperature_2m) AS temperature_min, max(temperature_2m) AS temperature_max, avg(temperature_2m) AS temperature_mean,
+       sum(precipitation) AS precipitation_sum, count(*) FILTER (temperature_2m < 0) AS freezing_hours, avg(pm2_5) AS pm2_5_mean
+FROM {_SERIES} s
+JOIN (SELECT city_name, CAST(substr(zone, 4, 1) || '1' AS INTEGER) * (60 * CAST(substr(zone, 5, 2) AS INTEGER) + CAST(substr(zone, 8, 2) AS INTEGER)) AS minutes
+      FROM (SELECT city_name, arg_min(timezone, location_id) AS zone FROM locations GROUP BY city_name)
+      WHERE regexp_full_match(zone, 'UTC[+-][0-9][0-9]:[0-9][0-9]')) z ON z.city_name = s.city_name
+WHERE rn = 1 GROUP BY ALL""")
+
 FORECAST_REVISION_SPREAD_SQL = _with_silver("""
 SELECT city_name, time, count(DISTINCT run_date) AS runs, min(run_date) AS first_run_date,
        max(run_date) AS last_run_date, min(temperature_2m) AS temperature_min, max(temperature_2m) AS temperature_max,

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from atmora.errors import RunFailed
 from atmora.operators.requests import rejected_counts
 
 LANDING_COLUMNS = ("fetch_id", "feed", "run_date", "location_id", "city_name", "fetched_at", "body")
@@ -23,7 +24,7 @@ LANDING_SCHEMA = (
 )
 
 
-class RejectedResponses(RuntimeError):
+class RejectedResponses(RunFailed):
     """Raised after landing when some responses had a status other than 200.
 
     ``landed`` holds the landed rows and ``rejected`` the rejected counts per
@@ -31,7 +32,7 @@ class RejectedResponses(RuntimeError):
     """
 
     def __init__(self, message: str, landed: DataFrame, rejected: DataFrame):
-        super().__init__(message)
+        super().__init__(message, landed)
         self.landed = landed
         self.rejected = rejected
 

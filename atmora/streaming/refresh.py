@@ -11,7 +11,7 @@ records which files were consumed, so a restart resumes without gaps.
   so the latest document wins whatever the arrival order and feeds arriving in
   different batches meet once both are there.
 * ``snapshot``: merge the batch into a table of the latest successful response
-  per run date, feed and place, replacing only the touched run dates.
+  per run date, feed and place, as a new version of the touched run dates.
 * ``failures``: count failed and total responses per feed and fetch hour; late
   rows land in their own hour, and counts are exact distinct fetch ids.
 
@@ -116,24 +116,46 @@ def refresh_from_table(spark: SparkSession, folder: str, pattern: str, specs: Ma
 # Latest snapshot, upserted ---------------------------------------------------------------
 
 
+def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions of a snapshot that were written to the end, which Spark marks with a file of its own."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found or [])
+
+
+def read_snapshot(spark: SparkSession, table: str, dates=None) -> DataFrame:
+    """The snapshot as the last complete merge left it, optionally of some run dates only.
+
+    A version holds the run dates that its batch touched, so each date is read
+    from the newest version that has it.
+    """
+    paths = [f"{table}/version={v}" for v in _committed_versions(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+    rows = spark.read.schema(f"{SNAPSHOT_SCHEMA}, version int").option("basePath", table).parquet(*paths)
+    if dates is not None:
+        rows = rows.where(F.col("run_date").isin(list(dates)))
+    newest = rows.groupBy("run_date").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["run_date", "version"], "left_semi").select(*SNAPSHOT_COLUMNS)
+
+
 def snapshot_handler(table: str):
+    """Merges a batch into a new version of the dates that it touches.
+
+    Earlier versions stay as they are, so a stop at any moment loses nothing:
+    an unfinished version is never read, and its number is used again.
+    """
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        candidates = latest_documents(batch).select(*SNAPSHOT_COLUMNS)
-        if _exists(spark, table):
-            touched = incoming_dates(batch)
-            stored = (
-                read_written(spark, table, SNAPSHOT_SCHEMA).where(F.col("run_date").isin(touched)).select(*SNAPSHOT_COLUMNS)
-            )
-            candidates = candidates.unionByName(stored)
-        merged = (
-            latest_documents(candidates.withColumn("status_code", F.lit(200)))
-            .select(*SNAPSHOT_COLUMNS)
-            .checkpoint(eager=True)
-        )
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(table)
+        stored = read_snapshot(spark, table, incoming_dates(batch))
+        candidates = latest_documents(batch).select(*SNAPSHOT_COLUMNS).unionByName(stored)
+        merged = latest_documents(candidates.withColumn("status_code", F.lit(200))).select(*SNAPSHOT_COLUMNS)
+        version = max(_committed_versions(spark, table), default=0) + 1
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_date").parquet(f"{table}/version={version}")
 
     return handle
 
@@ -142,7 +164,7 @@ def snapshot(stream: DataFrame, root: str, checkpoint: str | None = None) -> Dat
     """Maintain the latest successful response per run date, feed and place."""
     table = f"{root}/snapshot"
     _run(stream, snapshot_handler(table), checkpoint or f"{root}/_checkpoints/snapshot", "atmora_snapshot")
-    return read_written(stream.sparkSession, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+    return read_snapshot(stream.sparkSession, table)
 
 
 def snapshot_from_table(spark: SparkSession, folder: str, pattern: str, root: str) -> DataFrame:

@@ -3,7 +3,10 @@
 import csv
 import glob
 
+import pytest
+
 from atmora.__main__ import main
+from atmora.errors import RunFailed
 
 
 def test_run_writes_an_analysis(spark, small, tmp_path):
@@ -21,3 +24,12 @@ def test_backfill_builds_the_layers(spark, small, tmp_path):
     days = {r["run_date"].isoformat() for r in spark.read.parquet(f"{store}/silver").select("run_date").distinct().collect()}
     assert days and days <= {"2026-03-01", "2026-03-02", "2026-03-03"}
     assert glob.glob(f"{store}/gold/wind/run_date=*/*.csv")
+
+
+def test_a_failed_job_fails_after_its_writes(spark, small, tmp_path):
+    with pytest.raises(RunFailed, match="status other than 200"):
+        main(["run", "landing_ingest", "--tables", small, "--out", f"{tmp_path}/landed"])
+    fetches = spark.read.parquet(f"{small}/fetches.parquet").dropDuplicates(["fetch_id"])
+    assert spark.read.parquet(f"{tmp_path}/landed").count() == fetches.where("status_code = 200").count()
+    [counts] = glob.glob(f"{spark.conf.get('atmora.store.root')}/landing_ingest/*/rejected")
+    assert spark.read.parquet(counts).agg({"responses": "sum"}).first()[0] == fetches.where("status_code != 200").count()

@@ -117,15 +117,17 @@ def test_end_to_end_statuses(spark, small, root):
     )
     specs = load_feed_specs(tables.feeds(spark, small))
     with pytest.raises(pipeline.RunFailed) as failed:
-        pipeline.run_date(locs, fetches, specs, root, day)
-    got = sorted(tuple(r) for r in failed.value.result.collect())
+        pipeline.run(locs, fetches, specs, root)
+    got = sorted(tuple(r)[1:] for r in failed.value.result.where(F.col("run_date") == day).collect())
     assert got == [(2, "B", "air_quality_data", "invalid"), (2, "B", "weather_data", "failed"), (3, "C", "air_quality_data", "no_response")]
     assert spark.read.parquet(f"{root}/bronze/weather_data").count() == 2
     assert not layers.exists(spark, f"{root}/silver")
     complete = fetches.where(F.col("location_id") == 1)
-    missing = pipeline.run_date(locs.where(F.col("location_id") == 1), complete, specs, f"{root}/ok", day)
-    assert missing.count() == 0
-    assert spark.read.parquet(f"{root}/ok/silver").count() == 1
+    other = complete.where("feed = 'weather_data'").withColumn("run_date", F.lit(dt.date(2026, 3, 3))).withColumn("fetch_id", F.lit(9).cast("bigint"))
+    missing = pipeline.run(locs.where(F.col("location_id") == 1), complete.union(other), specs, f"{root}/ok")
+    assert [tuple(r) for r in missing.collect()] == [(dt.date(2026, 3, 3), 1, "A", "air_quality_data", "no_response")]
+    assert [r["run_date"] for r in spark.read.parquet(f"{root}/ok/silver").collect()] == [day]
+    assert spark.read.parquet(f"{root}/ok/bronze/weather_data").select("run_date").distinct().count() == 2
 
 
 def test_feed_coverage_counts(spark, small):
@@ -187,3 +189,18 @@ def test_a_rebuilt_date_without_rows_is_emptied(spark, small, tmp_path):
     air.where(f"run_date != '{day}'").write.mode("overwrite").parquet(str(folder / "air_rows.parquet"))
     assert jobs.silver_merge(spark, str(folder)).where(f"run_date = '{day}'").count() == 0
     assert jobs.gold_reports(spark, str(folder)).where(f"run_date = '{day}'").count() == 0
+
+
+def test_any_list_of_feeds_merges_with_all_indicators(spark, root):
+    # Made-up hours of three feeds.
+    day, hour = dt.date(2026, 3, 2), "2026-03-02T0%d:00"
+    keys = "run_date date, city_name string, time string, "
+    weather = spark.createDataFrame([(day, "A", hour % i, float(i)) for i in range(4)], keys + "temperature_2m double")
+    pollen = spark.createDataFrame([(day, "A", hour % i, i, None) for i in range(1, 6)], keys + "birch int, temperature_2m double")
+    air = spark.createDataFrame([(day, "A", hour % i, float(i)) for i in range(2, 9)], keys + "pm10 double")
+    silver = layers.write_silver(align.merge_feeds([weather, pollen, air]), root)
+    assert silver.columns == ["run_date", "time", "temperature_2m", "city_name", "pm10", "birch", "temperature_2m_right"]
+    assert sorted(r["birch"] for r in silver.collect()) == [2, 3]
+    assert align.merge_feeds([weather]).count() == 4
+    with pytest.raises(ValueError):
+        align.merge_feeds([])

@@ -34,6 +34,8 @@ CASES = [
     (jobs.city_profile, R.CITY_PROFILE_SQL),
     (jobs.measure_correlation_matrix, R.MEASURE_CORRELATION_MATRIX_SQL),
     (jobs.latest_forecast_series, R.LATEST_FORECAST_SERIES_SQL),
+    (jobs.pollution_episodes, R.POLLUTION_EPISODES_SQL),
+    (jobs.local_daily_summary, R.LOCAL_DAILY_SUMMARY_SQL),
     (jobs.forecast_revision_spread, R.FORECAST_REVISION_SPREAD_SQL),
     (jobs.unmatched_join_rows, R.UNMATCHED_JOIN_ROWS_SQL),
     (jobs.late_reruns, R.LATE_RERUNS_SQL),

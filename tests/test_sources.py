@@ -6,9 +6,10 @@ from atmora.feeds import load_feed_specs
 from atmora.operators import align
 from atmora.operators.flatten import flatten_feed, parse_documents
 from atmora.operators.snapshot import latest_documents
-from atmora.plans import layers
+from atmora.plans import layers, pipeline
 from atmora.sources import tables
 from atmora.sources.documents import read_document_tree
+from atmora.sources.landing import read_landing
 
 # Made-up forecast documents for places whose names need care in file paths.
 DOCS = {
@@ -133,3 +134,17 @@ def test_unmatched_bad_hours_never_reach_the_cast(spark):
     again = silver.join(silver.select("city_name", "time").distinct(), ["city_name", "time"])
     assert again.count() == 1
     assert silver.where(silver["time"].isNotNull()).count() == 1
+
+
+def test_importing_a_document_tree_twice_adds_nothing(spark, tmp_path):
+    # Made-up documents under names that paths and URLs treat in their own ways.
+    names = ["Velmora", "São João", "A+B", "100% Sun", "O'Hara", " two  spaces ", "a%20b", "#7?", "Київ", "x=y", "dot."]
+    bodies = {name: f'{{"hourly":\n{{"time":["{i}"]}}}}\r\n' for i, name in enumerate(names)} | {"empty": "", "text": "not JSON\n\n"}
+    folder = tmp_path / "tree" / "2026-03-01" / "weather_data"
+    folder.mkdir(parents=True)
+    for name, body in bodies.items():
+        (folder / f"{name}.json").write_bytes(body.encode())
+    for _ in range(2):
+        landed = pipeline.import_documents(spark, str(tmp_path / "tree"), str(tmp_path)).collect()
+        assert {r["city_name"]: r["body"] for r in landed} == bodies
+        assert read_landing(spark, str(tmp_path / "landing")).count() == len(bodies)

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from atmora.feeds import load_feed_specs
+from atmora.operators.snapshot import latest_documents
 from atmora.plans import pipeline
 from atmora.sources import tables
 from atmora.streaming import refresh
@@ -93,3 +94,25 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
     for job in (jobs.streaming_latest_snapshot, jobs.streaming_fetch_failures, jobs.incremental_refresh):
         rows = [set(map(str, job(spark, d).collect())) for d in (str(folder), small)]
         assert rows[0] and rows[0] == rows[1], job.__name__
+
+
+def test_a_stop_during_a_merge_loses_no_earlier_winner(spark, small, tmp_path):
+    fetches = tables.fetches(spark, small)
+    first, second = fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 2 = 1")
+    table = f"{tmp_path}/snapshot"
+    handle = refresh.snapshot_handler(table)
+    handle(first, 0)
+    before = sorted(map(str, refresh.read_snapshot(spark, table).collect()))
+
+    # The job stops while rows are written: some files are there, others aren't.
+    stop = F.when(F.col("feed") == "weather_data", F.raise_error(F.lit("stopped"))).otherwise(F.col("body")).cast("string")
+    with pytest.raises(Exception, match="stopped"):
+        handle(second.withColumn("body", stop), 1)
+    (tmp_path / "snapshot" / "version=2" / "run_date=2026-03-01").mkdir(parents=True, exist_ok=True)
+    (tmp_path / "snapshot" / "version=2" / "run_date=2026-03-01" / "part-0.parquet").write_bytes(b"unfinished")
+    assert sorted(map(str, refresh.read_snapshot(spark, table).collect())) == before
+
+    for epoch in (1, 1):  # the restart runs the batch again, and a repeat changes nothing
+        handle(second, epoch)
+        expected = latest_documents(fetches).select(*refresh.SNAPSHOT_COLUMNS)
+        assert sorted(map(str, refresh.read_snapshot(spark, table).collect())) == sorted(map(str, expected.collect()))
