@@ -58,7 +58,7 @@ def test_json_is_parsed_once_per_document(spark, small):
     specs = load_feed_specs(tables.feeds(spark, small))
     parsed = flatten.parse_documents(snapshot.latest_documents(tables.fetches(spark, small)), specs)
     text = optimized(flatten.quarantine(parsed))
-    assert text.count("from_json(MapType(StringType,StringType,true), body") == 1
+    assert text.count("from_json(") == 1
 
 
 def test_feed_join_reuses_the_dedup_partitioning(spark, small):
