@@ -124,6 +124,35 @@ def report_suite(silver: DataFrame, by: Sequence[str] = RUN, materialize=None) -
     return out
 
 
+def changed_categories(report: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The categories of a report whose row count differs between two versions of it.
+
+    run_date, report, category, then count and mean PM2.5 in both; the values
+    of a version that lacks the category are null.
+    """
+    key = REPORT_KEYS[report][0]
+
+    def version(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            "run_date", F.col(key).cast("string").alias("category"), F.col("count").alias(f"{name}_count"), F.col("avg_pm2_5").alias(f"{name}_avg_pm2_5")
+        )
+
+    both = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("run_date", "category")]
+    return (
+        version(old, "old").alias("a").join(version(new, "new").alias("b"), both, "full")
+        .where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+        .select(
+            F.coalesce("a.run_date", "b.run_date").alias("run_date"),
+            F.lit(report).alias("report"),
+            F.coalesce("a.category", "b.category").alias("category"),
+            "old_count",
+            "new_count",
+            "old_avg_pm2_5",
+            "new_avg_pm2_5",
+        )
+    )
+
+
 # Particulate threshold levels in μg/m³ (WHO 2021 air-quality guideline, 24-hour means).
 PM25_LEVEL = 15.0
 PM10_LEVEL = 45.0

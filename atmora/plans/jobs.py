@@ -121,6 +121,30 @@ def gold_reports(spark: SparkSession, d: str) -> DataFrame:
     return layers.write_reports(layers.write_silver(_silver(spark, d), root, dates), root, dates)
 
 
+def quality_gate(spark: SparkSession, d: str) -> DataFrame:
+    """Verdict per run date and city; the four reports leave out cities with gaps or impossible values."""
+    root = _store(spark, "quality_gate", d)
+    dates = _row_dates(spark, d)
+    return layers.report_passed(layers.write_silver(_silver(spark, d), root, dates), root, dates)
+
+
+def report_restatement(spark: SparkSession, d: str) -> DataFrame:
+    """What changes in the published reports once unknown wind and temperature get a category of their own.
+
+    Publishes the reports under the old rule, which counts unknown values in the
+    top class, then replaces the two that the new rule affects.
+    """
+    root = _store(spark, "report_restatement", d)
+    dates = _row_dates(spark, d)
+    silver = layers.write_silver(_silver(spark, d), root, dates)
+    layers.write_reports(silver, root, dates)
+    restated = {
+        "wind": reports.wind_effect(silver, null_label="Unknown"),
+        "humidity_df": reports.temperature_effect(silver, null_label="Unknown"),
+    }
+    return layers.restate_reports(restated, root, dates)
+
+
 # Per-city reports ---------------------------------------------------------------
 
 

@@ -6,6 +6,8 @@ Layout under a store root::
     quarantine/run_date=<date>/                invalid latest documents and why
     bronze/<feed>/run_date=<date>/             one row per forecast hour and feed
     silver/run_date=<date>/                    both feeds joined per place and hour
+    quality/run_date=<date>/                   verdict per place, where reports are gated
+    silver_quarantine/run_date=<date>/         silver rows of places that failed
     gold/<report>/run_date=<date>/part-*.csv   the four reports, UTF-8 with header
 
 Every derived layer is written with dynamic partition overwrite: rebuilding a
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from atmora.feeds import FeedSpec
 from atmora.operators import reports
 from atmora.operators.align import merge_feeds
 from atmora.operators.flatten import flatten_feed, parse_documents, quarantine
+from atmora.operators.gate import judge
 from atmora.sources.landing import _exists
 
 REPORTS = (
@@ -166,29 +170,68 @@ def write_reports(silver: DataFrame, root: str, dates=None) -> DataFrame:
     is one file per date, sorted ascending with nulls first by the report's
     sort column; the run date is the folder, not a column in the file.
     """
-    spark = silver.sparkSession
     suite = reports.report_suite(silver, materialize=lambda df: df.checkpoint(eager=True))
     counts = []
-    for name, _, sort_col in REPORTS:
-        report = suite[name]
-        path = f"{root}/gold/{name}"
-        ordered = report.repartition(F.col("run_date")).sortWithinPartitions(
-            F.col("run_date"), F.col(sort_col).asc_nulls_first()
-        )
-        write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
-        written = (
-            _written(read_written(spark, path, report.schema, fmt="csv", header="true"), dates, silver)
+    for name, _, _ in REPORTS:
+        report = _write_report(suite[name], name, root, dates)
+        counts.append(
+            _written(report, dates, silver)
             .groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("run_date").cast("date").alias("run_date"), F.lit(name).alias("report"), "rows")
         )
-        counts.append(written)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
 
 
+def _write_report(report: DataFrame, name: str, root: str, dates=None) -> DataFrame:
+    """Write one report as a sorted CSV file per run date; return the stored report, read back."""
+    [sort_col] = [column for known, _, column in REPORTS if known == name]
+    path = f"{root}/gold/{name}"
+    ordered = report.repartition(F.col("run_date")).sortWithinPartitions(
+        F.col("run_date"), F.col(sort_col).asc_nulls_first()
+    )
+    write_by_date(ordered, path, fmt="csv", dates=dates, header="true", encoding="UTF-8")
+    return read_written(report.sparkSession, path, report.schema, fmt="csv", header="true")
+
+
+def report_passed(silver: DataFrame, root: str, dates=None) -> DataFrame:
+    """Judge each run date and place of silver, set failing ones aside and report on the rest.
+
+    Writes the verdicts (``quality/``), the silver rows of failed places
+    (``silver_quarantine/``) and the four reports from the others.  A rerun
+    replaces all three for its ``dates``.  Returns the verdicts, see ``judge``.
+    """
+    verdicts = judge(silver)
+    write_by_date(verdicts, f"{root}/quality", dates=dates)
+    stored = read_written(silver.sparkSession, f"{root}/quality", verdicts.schema)
+    verdicts = _written(stored, dates, silver).select(*verdicts.columns)
+    keys = ["run_date", "city_name"]
+    write_by_date(silver.join(verdicts.where("not passed"), keys, "left_semi"), f"{root}/silver_quarantine", dates=dates)
+    write_reports(silver.join(verdicts.where("passed"), keys, "left_semi"), root, dates)
+    return verdicts
+
+
+def restate_reports(restated: Mapping[str, DataFrame], root: str, dates) -> DataFrame:
+    """Replace published reports of ``dates`` by ``restated`` ones (report name -> rows); return what changed.
+
+    Reports that are not named stay as they are.  The result has a row for each
+    category whose count differs (see ``reports.changed_categories``).  It is
+    stored before anything is replaced.
+    """
+    new = {name: report.checkpoint(eager=True) for name, report in restated.items()}
+    changes = []
+    for name, report in new.items():
+        published = read_written(report.sparkSession, f"{root}/gold/{name}", report.schema, fmt="csv", header="true")
+        changes.append(reports.changed_categories(name, _for_dates(published, dates), report))
+    changed = reduce(DataFrame.unionByName, changes).checkpoint(eager=True)
+    for name, report in new.items():
+        _write_report(report, name, root, dates)
+    return changed
+
+
 def run_dates(*frames: DataFrame) -> list:
     """The run dates that any of the frames has rows for, one value per day of history."""
     days = frames[0].select("run_date")

@@ -373,3 +373,39 @@ SELECT run_date, city_name, count(*) AS hours,
        count(*) FILTER (WHERE pm10 > 45.0) AS pm10_hours,
        CASE WHEN count(pm2_5) > 0 THEN count(*) FILTER (WHERE pm2_5 > 15.0) / count(pm2_5) END AS pm2_5_share
 FROM silver GROUP BY run_date, city_name""")
+
+_GATED = ("relative_humidity_2m", "wind_direction_10m", "precipitation", "wind_speed_10m", "temperature_2m")
+_AIR = ("pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "ozone")
+_EMPTY = " + ".join(f"(count({m}) = 0)::INTEGER" for m in _GATED + _AIR)
+_IMPOSSIBLE = " + ".join(
+    [
+        "count(*) FILTER (WHERE relative_humidity_2m NOT BETWEEN 0 AND 100)",
+        "count(*) FILTER (WHERE wind_direction_10m NOT BETWEEN 0 AND 360)",
+        "count(*) FILTER (WHERE isnan(temperature_2m))",
+        *[f"count(*) FILTER (WHERE {m} < 0 OR isnan({m}))" for m in ("precipitation", "wind_speed_10m", *_AIR)],
+    ]
+)
+QUALITY_GATE_SQL = _with_silver(f"""
+SELECT *, run_day_hours = 24 AND empty_measures = 0 AND impossible_values = 0 AS passed FROM (
+  SELECT run_date, city_name,
+         CAST(count(DISTINCT hour(time)) FILTER (WHERE CAST(time AS DATE) = run_date) AS INTEGER) AS run_day_hours,
+         {_EMPTY} AS empty_measures, {_IMPOSSIBLE} AS impossible_values
+  FROM silver GROUP BY run_date, city_name)
+""")
+
+
+def _restated(report: str, column: str, category: str) -> str:
+    def version(name: str, label: str) -> str:
+        return f"""(SELECT run_date, {label} AS category, count(*) AS {name}_count, avg(pm2_5) AS {name}_avg_pm2_5
+   FROM silver GROUP BY ALL)"""
+
+    unknown = f"CASE WHEN {column} IS NULL THEN 'Unknown' ELSE {category} END"
+    return f"""
+SELECT run_date, '{report}' AS report, category, old_count, new_count, old_avg_pm2_5, new_avg_pm2_5
+FROM {version("old", category)} FULL JOIN {version("new", unknown)} USING (run_date, category)
+WHERE old_count IS DISTINCT FROM new_count"""
+
+
+REPORT_RESTATEMENT_SQL = _with_silver(
+    _restated("wind", "wind_speed_10m", _WIND) + "\nUNION ALL" + _restated("humidity_df", "temperature_2m", _TEMP)
+)

@@ -8,12 +8,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from atmora.columns import AIR_MEASURES, SILVER_SCHEMA, WEATHER_MEASURES
 from atmora.feeds import load_feed_specs
-from atmora.operators import align
+from atmora.operators import align, reports
 from atmora.plans import jobs, layers, pipeline
 from atmora.sources import landing, tables
 from support import duckdb_rows
 
+SILVER_TYPES = [column.split() for column in SILVER_SCHEMA.split(", ")]
+
 
 @pytest.fixture()
 def root(tmp_path):
@@ -204,3 +207,65 @@ def test_any_list_of_feeds_merges_with_all_indicators(spark, root):
     assert align.merge_feeds([weather]).count() == 4
     with pytest.raises(ValueError):
         align.merge_feeds([])
+
+
+def _silver_rows(spark, *rows):
+    """Made-up silver rows: (city, day of the first hour, hours, changed columns)."""
+    day = dt.date(2026, 3, 1)
+    good = dict.fromkeys([n for n, _ in (*WEATHER_MEASURES, *AIR_MEASURES)], 1)
+    out = []
+    for city, first, hours, changes in rows:
+        for h in range(hours):
+            time = dt.datetime(2026, 3, first) + dt.timedelta(hours=h)
+            cells = {**good, **changes, "run_date": day, "time": time, "city_name": city}
+            out.append(tuple(float(v) if t == "double" and v is not None else v for v, t in ((cells[n], t) for n, t in SILVER_TYPES)))
+    return spark.createDataFrame(out, SILVER_SCHEMA)
+
+
+def test_reports_leave_out_places_that_fail(spark, root):
+    nan = float("nan")
+    silver = _silver_rows(
+        spark,
+        ("whole", 1, 48, {}),
+        ("short", 1, 23, {}),
+        ("later", 2, 24, {}),
+        ("empty", 1, 24, {"ozone": None}),
+        ("damp", 1, 24, {"relative_humidity_2m": 101}),
+        ("nan", 1, 24, {"temperature_2m": nan}),
+    )
+    dates = [dt.date(2026, 3, 1)]
+    found = {r.city_name: tuple(r)[2:] for r in layers.report_passed(silver, root, dates).collect()}
+    assert found == {
+        "whole": (24, 0, 0, True),
+        "short": (23, 0, 0, False),
+        "later": (0, 0, 0, False),
+        "empty": (24, 1, 0, False),
+        "damp": (24, 0, 24, False),
+        "nan": (24, 0, 24, False),
+    }
+    assert spark.read.parquet(f"{root}/silver_quarantine").count() == 23 + 4 * 24
+    assert layers.read_report(spark, root, "wind").agg(F.sum("count")).first()[0] == 48
+
+    # Once all places pass, a rerun leaves nothing in quarantine.
+    layers.report_passed(silver.where("city_name = 'whole'"), root, dates)
+    assert layers.read_written(spark, f"{root}/silver_quarantine", SILVER_SCHEMA).count() == 0
+    # And once none does, the date has no reports.
+    assert layers.report_passed(silver.where("city_name = 'short'"), root, dates).count() == 1
+    assert layers.read_report(spark, root, "wind").count() == 0
+
+
+def test_restating_replaces_only_the_named_reports(spark, root):
+    silver = _silver_rows(spark, ("a", 1, 24, {}), ("b", 1, 24, {"wind_speed_10m": None, "pm2_5": 3}))
+    dates = [dt.date(2026, 3, 1)]
+    layers.write_reports(silver, root, dates)
+    files = {name: set(glob.glob(f"{root}/gold/{name}/run_date=*/*.csv")) for name, _, _ in layers.REPORTS}
+    restated = {"wind": reports.wind_effect(silver, null_label="Unknown")}
+    changed = [tuple(r) for r in layers.restate_reports(restated, root, dates).collect()]
+    assert sorted(changed, key=lambda r: r[2]) == [
+        (dates[0], "wind", "Strong (>12 km/h)", 24, None, 3.0, None),
+        (dates[0], "wind", "Unknown", None, 24, None, 3.0),
+    ]
+    after = {name: set(glob.glob(f"{root}/gold/{name}/run_date=*/*.csv")) for name, _, _ in layers.REPORTS}
+    assert {name for name in files if files[name] != after[name]} == {"wind"}
+    assert {r.wind_category for r in layers.read_report(spark, root, "wind").collect()} == {"Light (0-3 km/h)", "Unknown"}
+    assert layers.restate_reports(restated, root, dates).count() == 0

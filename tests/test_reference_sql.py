@@ -47,6 +47,8 @@ CASES = [
     (jobs.streaming_latest_snapshot, R.STREAMING_LATEST_SNAPSHOT_SQL),
     (jobs.streaming_fetch_failures, R.STREAMING_FETCH_FAILURES_SQL),
     (jobs.gold_reports, R.GOLD_REPORT_ROWS_SQL),
+    (jobs.quality_gate, R.QUALITY_GATE_SQL),
+    (jobs.report_restatement, R.REPORT_RESTATEMENT_SQL),
     (jobs.poll_latency, R.POLL_LATENCY_SQL),
     (jobs.fetch_frequency, R.FETCH_FREQUENCY_SQL),
     (jobs.forecast_lead_error, R.FORECAST_LEAD_ERROR_SQL),
