@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmora.columns import PROFILE_MEASURES, SILVER_COLUMNS
@@ -25,6 +25,9 @@ from atmora.functions.stats import null_count
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
+#: Buckets that the distinct values of a measure fall into.
+BUCKETS = 256
+
 
 def measures_long(silver: DataFrame, by: Sequence[str], measures: Sequence[str] = PROFILE_MEASURES) -> DataFrame:
     """One row per input row and measure: ``by``, measure, value (double)."""
@@ -39,28 +42,46 @@ def value_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def nearest_rank_quartiles(present: DataFrame, groups: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+def bucket_bounds(buckets: int) -> Column:
+    """Ascending bounds that cut a group's distinct values into about equally many per bucket.
+
+    They come from a quantile sketch, so single extreme values do not crowd the
+    others into one bucket.
+    """
+    if buckets < 2:
+        return F.first(F.array().cast("array<double>"))
+    return F.sort_array(F.percentile_approx("value", [i / buckets for i in range(1, buckets)]))
+
+
+def bucket_of(buckets: int) -> Column:
+    """The bucket of ``value``: how many of its group's ``bounds`` are not above it, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(buckets.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get("bounds", at + step - 1) <= F.col("value"), at + step).otherwise(at),
+    )
+
+
+def nearest_rank_quartiles(present: DataFrame, groups: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """Exact nearest-rank quartiles from value counts, with bounded windows.
 
     ``present`` holds (keys, value, cnt) for non-null values; ``groups`` holds
-    (keys, count, min, max).  Selection runs in two steps so that no window
-    partition grows with the data:
+    (keys, count, bounds), see ``bucket_bounds``.  Selection runs in two steps so
+    that no window partition holds more than a share of the values:
 
-    1. values fall into at most ``buckets`` equal-width buckets per group; a
-       running sum over the bucket counts (at most ``buckets`` rows per group)
-       finds the bucket that holds each quartile's rank;
+    1. the bounds cut each group's values into buckets; a running sum over the
+       bucket counts (one row per bucket) finds the one that holds each
+       quartile's rank;
     2. only the values of that bucket are ranked, offset by the count of all
        values below it.
+
+    The result is exact whatever the bounds are.
     """
     keys = list(keys)
-    spread = F.col("max") - F.col("min")
-    bucket = F.when(
-        spread > 0, F.least(F.lit(buckets - 1), F.floor((F.col("value") - F.col("min")) / spread * buckets))
-    ).otherwise(F.lit(0))
     targets = groups.where(F.col("count") > 0).select(
         *keys,
-        "min",
-        "max",
+        "bounds",
         F.array(
             *[
                 F.struct(F.lit(name).alias("q"), F.floor((F.col("count") - 1) * F.lit(p) + F.lit(0.5)).alias("k"))
@@ -68,8 +89,8 @@ def nearest_rank_quartiles(present: DataFrame, groups: DataFrame, keys: Sequence
             ]
         ).alias("ranks"),
     )
-    tagged = present.join(targets.select(*keys, "min", "max"), keys).select(
-        *keys, "value", "cnt", bucket.cast("int").alias("bucket")
+    tagged = present.join(targets.select(*keys, "bounds"), keys).select(
+        *keys, "value", "cnt", bucket_of(buckets).alias("bucket")
     )
     per_bucket = tagged.groupBy(*keys, "bucket").agg(F.sum("cnt").alias("bcnt"))
     upto = F.sum("bcnt").over(
@@ -91,7 +112,7 @@ def nearest_rank_quartiles(present: DataFrame, groups: DataFrame, keys: Sequence
     )
 
 
-def summary_from_counts(counts: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+def summary_from_counts(counts: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """count, null_count, mean, std, min, quartiles and max from value counts.
 
     Every statistic comes from the table of distinct values and their
@@ -111,6 +132,7 @@ def summary_from_counts(counts: DataFrame, keys: Sequence[str], buckets: int = 4
         (F.sum(F.col("value") * F.col("cnt")) / F.sum(F.when(present_value, F.col("cnt")))).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+        bucket_bounds(buckets).alias("bounds"),
     )
     present = counts.where(present_value)
     deviation = F.col("value") - F.col("mean")
@@ -142,7 +164,7 @@ def summary_statistics(
     silver: DataFrame,
     by: Sequence[str] = ("run_date",),
     measures: Sequence[str] = PROFILE_MEASURES,
-    buckets: int = 4096,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """count, null_count, mean, std, min, q25, q50, q75, max per ``by`` and measure."""
     keys = [*by, "measure"]

@@ -188,3 +188,11 @@ def test_exceedance_hours_are_strictly_above_the_level(edge):
     # pm2_5 of the edge hours: 10, 30, 5, 15, 30, null -> two hours above 15 out of five known
     assert (row["hours"], row["pm2_5_hours"], row["pm10_hours"]) == (6, 2, 0)
     assert row["pm2_5_share"] == pytest.approx(0.4)
+
+
+def test_an_extreme_value_leaves_the_buckets_even(spark):
+    values = spark.createDataFrame([(float(v),) for v in [*range(2000), 10**15]], "value double")
+    bounds = values.agg(profile.bucket_bounds(profile.BUCKETS).alias("bounds"))
+    sizes = values.join(bounds).groupBy(profile.bucket_of(profile.BUCKETS).alias("bucket")).count().collect()
+    assert len(sizes) == profile.BUCKETS
+    assert max(r["count"] for r in sizes) <= 2 * 2001 / profile.BUCKETS
