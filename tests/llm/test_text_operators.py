@@ -170,6 +170,23 @@ def test_license_notices_need_their_wording():
     assert licenses.match("A driving license is needed to rent a car.") is None
 
 
+def test_every_usual_license_wording_is_found_in_prose():
+    wordings = [*licenses.TEMPLATES, ("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later")]
+    for name, text in wordings:
+        wrapped = text.replace(" ", "\n * ", 3)
+        for around in (text, f"{prose(1, 50)} {text} {prose(2, 50)}", f"{prose(3, 200)}\n{wrapped}\n{prose(4, 9)}"):
+            assert [n.license for n in licenses.notices(around)] == [name], around
+
+
+def test_compression_decides_between_license_wordings(monkeypatch):
+    # The two-clause conditions are part of the three-clause ones, so both fit word by word.
+    conditions = [text for name, text in licenses.TEMPLATES if name == "BSD-3-Clause"][1]
+    numbered = conditions.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    assert [n.license for n in licenses.notices(numbered)] == ["BSD-3-Clause"]
+    monkeypatch.setattr(licenses, "_size", lambda data: 0)
+    assert licenses.notices(numbered) == []
+
+
 def test_license_notices_in_prose_and_over_several_lines(spark):
     texts = dict(licenses.TEMPLATES)
     wrapped = "/*\n" + "\n".join(f" * {x}" for x in textwrap.wrap(texts["ISC"], 60)) + "\n */"
