@@ -60,6 +60,18 @@ def _matrix(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1)
 
 
+def best(scores: np.ndarray, found: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``found`` largest scores of each row; of equal ones, those with the smaller column."""
+    found = min(found, scores.shape[1])
+    least = np.partition(scores, -found, axis=1)[:, -found]
+    row, column = np.nonzero(scores >= least[:, None])
+    # Only ties at the limit leave a row with more.
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < found], column[place < found]
+
+
 def _filed(rows: DataFrame, tables: int, probes: int, shares: int, copy: bool) -> DataFrame:
     """Rows (id, size, vector) under their nearest axes in each table; queries are copied to every share of an axis."""
 
@@ -98,8 +110,8 @@ def _search(queries: DataFrame, vectors: DataFrame, found: int, tables: int, pro
         for start in range(0, len(a), 256):
             part = a[start : start + 256]
             scores = (part / np.linalg.norm(part, axis=1, keepdims=True)) @ b.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :found]
-            out.append((np.repeat(ids[start : start + 256], best.shape[1]), other[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+            row, column = best(scores, found)
+            out.append((ids[start : start + 256][row], other[column], scores[row, column]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], schema)
 
     key = ["size", "table", "axis", "share"]
@@ -110,7 +122,7 @@ def _search(queries: DataFrame, vectors: DataFrame, found: int, tables: int, pro
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12, probes: int = 8
+    vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 16, probes: int = 12
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the ``k`` nearest rows found for each query, its own left out.
 

@@ -170,6 +170,32 @@ def test_license_notices_need_their_wording():
     assert licenses.match("A driving license is needed to rent a car.") is None
 
 
+def test_best_scores_prefer_the_first_of_equal_ones():
+    scores = np.random.default_rng(5).integers(0, 6, (40, 30)).astype(float)
+    for found in (1, 6, 50):
+        row, column = neighbours.best(scores, found)
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :found]
+        assert column.reshape(40, -1).tolist() == expected.tolist()
+        assert row.tolist() == np.repeat(np.arange(40), expected.shape[1]).tolist()
+
+
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_neighbours_found_by_hashing(spark, request, folder):
+    """At least nine in ten of the true neighbours, each with its exact score."""
+    rows = spark.read.parquet(f"{request.getfixturevalue(folder)}/embeddings.parquet").select("vec_id", "embedding")
+    usable = {i: v for i, v in rows.collect() if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
+    ids, vectors = np.array(list(usable)), np.array(list(usable.values()), dtype=float)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {}
+    for at in np.flatnonzero(ids % 50 == 0):
+        scores = vectors @ vectors[at]
+        expected |= {(ids[at], ids[i]): scores[i] for i in np.lexsort((ids, -scores)) if i != at and (scores > scores[i]).sum() <= 5}
+    found = neighbours.nearest(rows, F.col("vec_id") % 50 == 0, k=5).collect()
+    hits = [r for r in found if (r.query_id, r.vec_id) in expected]
+    assert len(hits) >= 0.9 * len(found) and len(found) == 5 * sum(ids % 50 == 0)
+    assert all(abs(r.score - expected[r.query_id, r.vec_id]) < 1e-12 for r in hits)
+
+
 def test_every_usual_license_wording_is_found_in_prose():
     wordings = [*licenses.TEMPLATES, ("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later")]
     for name, text in wordings:
