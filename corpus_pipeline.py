@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmora.llm import lines, near_duplicates, packing, quality, repeats, word_bpe
-from atmora.llm.storage import stored
+from atmora.llm.storage import frees_tables, stored
 
 
 def _documents(columns: list[str], changed: DataFrame) -> DataFrame:
@@ -29,15 +29,25 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """
     text = F.xxhash64("text", F.col("text").isNull())
     unclear = docs.groupBy("doc_id").agg(F.min(text).alias("_least"), F.max(text).alias("_most")).where("_least != _most or doc_id is null")
-    unclear = unclear.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_unclear"))
+    # Stored, its size is known: while it is small, no text is shuffled to meet it.
+    unclear = stored(unclear.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_unclear")), "unclear-ids")
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", text), 2) + F.lit(2**62)
     joined = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return joined.select(*docs.columns, F.when(F.col("_unclear"), hashed).otherwise(F.col("doc_id")).alias("_row"))
 
 
+@frees_tables
+def _failing(rows: DataFrame) -> DataFrame:
+    """_row and language of the documents that fail the quality rules."""
+    verdicts = quality.assess(rows.select("_row", "lang", "text"))
+    return verdicts.where("not kept").select(F.col("_row").alias("_failed"), F.col("lang").alias("_lang")).distinct()
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.assess(docs).where("kept").select(*docs.columns)
+    rows = _numbered(docs)
+    same = (F.col("_row") == F.col("_failed")) & F.col("lang").eqNullSafe(F.col("_lang"))
+    return rows.join(_failing(rows), same, "left_anti").select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline on made-up documents with nulls, repeats and shared ids."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from atmora.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -74,3 +77,19 @@ def test_all_stages_on_an_empty_and_a_small_table(spark, docs, tmp_path):
     packed = corpus_pipeline.run(spark, f"{tmp_path}/some")
     assert packed.where("doc_id is null").count() == 2 and packed.where("doc_id = 8").count() == 2
     assert {r.doc_id for r in packed.collect()} == {None, 1, 4, 5, 8, 2**62 + 5}
+
+
+def test_no_stage_leaves_a_copy_of_the_texts(spark, tmp_path):
+    """What a stage stored on its way would take disk until the last stage ends."""
+    rows = [(i, prose(i, 1500), "en", "a", 1) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.cut_repeats):
+        before = stored_bytes()
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{stage.__name__}")
+        assert spark.read.parquet(f"{tmp_path}/{stage.__name__}").count() == 30
+        assert stored_bytes() - before < sum(len(r[1]) for r in rows) / 10, stage.__name__
