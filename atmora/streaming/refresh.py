@@ -50,17 +50,18 @@ FAILURES_SCHEMA = "feed string, hour timestamp_ntz, failures bigint, responses b
 
 
 def response_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of responses from the Parquet files in ``folder`` whose names match ``pattern``.
 
-    Files are consumed oldest first, ``files_per_batch`` per micro-batch.
+    A micro-batch takes all files that have arrived since the last one.  Each
+    batch rebuilds the run dates that it touches, so a backlog of many files
+    costs one rebuild of each date, not one per file.  With ``files_per_batch``,
+    files are consumed oldest first, so many at a time.
     """
-    reader = (
-        spark.readStream.schema(FETCH_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-    )
+    reader = spark.readStream.schema(FETCH_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 

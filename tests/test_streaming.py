@@ -56,11 +56,11 @@ def test_refresh_with_restart_equals_batch(spark, small, tmp_path, batch_silver,
     root = str(tmp_path / "store")
     checkpoint = str(tmp_path / "checkpoint")
     publish(paths, 2)
-    refresh.refresh(refresh.response_stream(spark, str(incoming)), specs, root, checkpoint)
+    refresh.refresh(refresh.response_stream(spark, str(incoming), files_per_batch=1), specs, root, checkpoint)
     publish(paths, 5)
-    got = refresh.refresh(refresh.response_stream(spark, str(incoming)), specs, root, checkpoint)
+    got = refresh.refresh(refresh.response_stream(spark, str(incoming), files_per_batch=1), specs, root, checkpoint)
     assert sorted(tuple(r) for r in got.collect()) == expected
-    again = refresh.refresh(refresh.response_stream(spark, str(incoming)), specs, root, checkpoint)
+    again = refresh.refresh(refresh.response_stream(spark, str(incoming), files_per_batch=1), specs, root, checkpoint)
     assert again.count() == len(expected)
 
 
@@ -70,11 +70,11 @@ def test_snapshot_and_failures_streams(spark, small, tmp_path):
     paths = split_into_files(tables.fetches(spark, small), str(tmp_path / "staging"), str(incoming), 4, reverse=True)
     root = str(tmp_path / "store")
     publish(paths, 1)
-    refresh.snapshot(refresh.response_stream(spark, str(incoming)), root, f"{root}/cp-s")
-    refresh.failures(refresh.response_stream(spark, str(incoming)), root, f"{root}/cp-f")
+    refresh.snapshot(refresh.response_stream(spark, str(incoming), files_per_batch=1), root, f"{root}/cp-s")
+    refresh.failures(refresh.response_stream(spark, str(incoming), files_per_batch=1), root, f"{root}/cp-f")
     publish(paths, 4)
-    snap = refresh.snapshot(refresh.response_stream(spark, str(incoming)), root, f"{root}/cp-s")
-    fails = refresh.failures(refresh.response_stream(spark, str(incoming)), root, f"{root}/cp-f")
+    snap = refresh.snapshot(refresh.response_stream(spark, str(incoming), files_per_batch=1), root, f"{root}/cp-s")
+    fails = refresh.failures(refresh.response_stream(spark, str(incoming), files_per_batch=1), root, f"{root}/cp-f")
     _, expected = duckdb_rows(R.STREAMING_LATEST_SNAPSHOT_SQL, small)
     assert rows_match([tuple(r) for r in snap.collect()], expected) == []
     _, expected = duckdb_rows(R.STREAMING_FETCH_FAILURES_SQL, small)
@@ -96,6 +96,18 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
         assert rows[0] and rows[0] == rows[1], job.__name__
 
 
+def test_a_backlog_of_files_is_one_batch(spark, small, tmp_path):
+    """Each batch rebuilds all dates that it touches, so the work would grow with files times stored rows."""
+    folder = str(tmp_path / "fetches")
+    tables.fetches(spark, small).repartition(4).write.parquet(folder)
+    specs = load_feed_specs(tables.feeds(spark, small))
+    rows = refresh.snapshot_from_table(spark, folder, "*.parquet", str(tmp_path / "s"))
+    assert rows.count() == latest_documents(tables.fetches(spark, small)).count()
+    assert refresh.refresh_from_table(spark, folder, "*.parquet", specs, str(tmp_path / "r")).count()
+    for commits in ("s/_checkpoints/snapshot/commits", "r/_checkpoints/refresh/commits"):
+        assert [p.name for p in (tmp_path / commits).iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_a_stop_during_a_merge_loses_no_earlier_winner(spark, small, tmp_path):
     fetches = tables.fetches(spark, small)
     first, second = fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 2 = 1")
