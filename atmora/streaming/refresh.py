@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from atmora.columns import SILVER_COLUMNS, SILVER_SCHEMA
 from atmora.functions.timestamps import wall_clock_hour
 from atmora.feeds import FeedSpec
-from atmora.operators.snapshot import latest_documents
+from atmora.operators.snapshot import latest_documents, successful
 from atmora.plans import pipeline
 from atmora.plans.layers import read_written
 from atmora.sources.landing import _exists, incoming_dates, land, read_landing
@@ -153,7 +153,7 @@ def snapshot_handler(table: str):
             return
         spark = batch.sparkSession
         stored = read_snapshot(spark, table, incoming_dates(batch))
-        candidates = latest_documents(batch).select(*SNAPSHOT_COLUMNS).unionByName(stored)
+        candidates = successful(batch).select(*SNAPSHOT_COLUMNS).unionByName(stored)
         merged = latest_documents(candidates.withColumn("status_code", F.lit(200))).select(*SNAPSHOT_COLUMNS)
         version = max(_committed_versions(spark, table), default=0) + 1
         merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_date").parquet(f"{table}/version={version}")
