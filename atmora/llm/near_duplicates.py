@@ -8,8 +8,9 @@ is left is confirmed on the full sets.
 
 A crowded bucket is never expanded into pairs.  Rounds compare its members with
 one of them, a different one each round, which connects nearly all that belong
-together.  Members that are still apart can only be alike if they share one of
-their rarest shingles, so pairs that do are the candidates that remain.
+together.  Members that are still apart are described by how they differ from a
+central one.  They can only be alike if they share some of their rarest
+differences, so pairs that do are the candidates that remain.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ HASHES = BANDS * BAND_HASHES
 ROUNDS = 3
 #: Members of a bucket that are all compared with each other.
 FEW = 16
-#: Sizes of sets are grouped by this factor when their rarest shingles are compared.
-SIZE_STEP = 1.02
+#: Differences from a hub are grouped in steps of this share of the hub's size.
+EXCESS_STEP = 0.02
 #: Signature hashes compared at a time.
 BATCH = 24
 
@@ -171,42 +172,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def _sharing_rare(members: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of members (id, component) in different components that may be alike, by their rarest shingles.
+def _sharing_differences(members: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of members (id, component, hub, hub_component) in different components that may be alike.
 
-    Sets of x and y shingles are alike only if they share at least
-    s = t / (1 + t) * (x + y).  With all shingles in one order, the first
-    x - s + 1 of one set then meet the first y - s + 1 of the other.  Rare
-    shingles come first, and sizes are grouped so that both sides know s.
+    Sets A and B are alike if they differ in at most r * (|A| + |B|) shingles,
+    with r = (1 - t) / (1 + t).  Let A' hold the shingles in which A differs
+    from the hub, and its excess be |A'| - r * |A|.  Then A and B are alike if
+    A' and B' share at least s = (excess of A + excess of B) / 2.  This is above
+    0 unless both are like the hub, which links them.  With the shingles in one
+    order, the first |A'| - s + 1 of A' then meet the first |B'| - s + 1 of B'.
+    Rare shingles come first, and excesses are grouped so that both sides know s.
     """
-    items = stored(full.join(members, "id").select("id", "component", F.explode("shingles").alias("shingle")), "open-shingles")
-    rarity = items.groupBy("shingle").agg(F.count("*").alias("n"))
-    ordered = items.join(rarity, "shingle").groupBy("id", "component")
-    ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("shingles"))
-    size = F.size("shingles")
-
-    def group(size: Column) -> Column:
-        return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-9)
-
-    # One entry for each group of sizes that an alike set may have.
-    groups = F.sequence(group(size * threshold) - 1, group(size / threshold) + 1)
-    entries = ordered.select("id", "component", "shingles", F.explode(groups).alias("other"))
-    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6, size * threshold)
-    shared = F.ceil((size + smallest) * (threshold / (1 + threshold)) - 1e-6)
-    first = F.slice("shingles", 1, F.greatest(size - shared + 1, F.lit(0)).cast("int"))
-    own = group(size)
-    key = F.xxhash64(F.least("own", "other"), F.greatest("own", "other"), "shingle")
-    entries = entries.select("*", own.alias("own")).withColumn("shingle", F.explode(first))
-    entries = stored(entries.select("id", "component", "own", "other", key.alias("key")), "rare-shingles")
+    r = (1 - threshold) / (1 + threshold)
+    hubs = full.join(members.select("hub").distinct(), F.col("id") == F.col("hub"), "left_semi").toDF("hub", "centre")
+    items = members.join(full, "id").join(hubs, "hub").select(
+        "hub", "id", "component", "hub_component", F.size("shingles").alias("size"), F.size("centre").alias("hub_size"),
+        F.explode(F.array_union(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))).alias("shingle"),
+    )
+    items = stored(items, "differences")
+    rarity = items.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
+    ordered = items.join(rarity, ["hub", "shingle"]).groupBy("hub", "id", "component", "hub_component", "size", "hub_size")
+    ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("differences"))
+    differing, like_hub = F.size("differences"), r * F.col("hub_size") + 1e-6
+    ordered = stored(ordered.withColumn("excess", differing - r * F.col("size")), "ordered-differences")
+    near = ordered.where((F.col("excess") <= like_hub) & (F.col("component") != F.col("hub_component"))).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+    # One entry for each group of excesses that an alike set may have; sets like the hub only look for others.
+    step = F.greatest(F.lit(1.0), F.col("hub_size") * EXCESS_STEP)
+    least = F.col("excess") - 2 * r / threshold * F.col("size") - 1e-6
+    least = F.when(F.col("excess") <= like_hub, F.greatest(least, like_hub - 2e-6)).otherwise(least)
+    most = F.greatest(least, F.col("excess") + 2 * r * F.col("size") + 1e-6)
+    entries = ordered.select("*", step.alias("step"), F.explode(F.sequence(F.floor(least / step), F.floor(most / step))).alias("other"))
+    shared = F.greatest(F.ceil((F.col("excess") + F.col("other") * F.col("step")) / 2 - 1e-6), F.lit(1))
+    first = F.slice("differences", 1, F.greatest(differing - shared + 1, F.lit(0)).cast("int"))
+    own = F.floor(F.col("excess") / F.col("step"))
+    entries = entries.select("hub", "id", "component", own.alias("own"), "other", F.explode(F.filter(first, lambda d: d["n"] > 1)["shingle"]).alias("shingle"))
+    key = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"), "shingle")
+    entries = stored(entries.select("id", "component", "own", "other", key.alias("key")), "rare-differences")
 
     # Members of a key's main component needn't meet each other.
     parts = entries.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
     main = parts.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     entries = entries.join(main.drop("parts"), "key")
     apart = entries.where("component != main").select("key", "own", "other", F.col("id").alias("a"), F.col("component").alias("left"))
-    # Each side looks for sets of the other's size.
+    # Each side looks for sets of the other's excess.
     facing = entries.select("key", F.col("other").alias("own"), F.col("own").alias("other"), F.col("id").alias("b"), F.col("component").alias("right"))
-    pairs = apart.join(facing, ["key", "own", "other"]).where("left != right")
+    pairs = apart.join(facing, ["key", "own", "other"]).where("left != right").select("a", "b").union(near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -244,10 +255,15 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: flo
         links = links.union(linked(pairs))
 
     found = components(links)
-    known = crowded.select("id", "bucket").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    apart = stored(known.join(split, "bucket", "left_semi").select("id", "component").distinct(), "members-apart")
-    return components(links.union(linked(_sharing_rare(apart, full, threshold))))
+    # The member that meets the most others is near the middle of its group.
+    central = crowded.groupBy("id").agg(F.sum("members").alias("met"))
+    known = crowded.select("id", "bucket").join(central, "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    hubs = known.groupBy("bucket").agg(
+        F.max(F.struct("met", "id", "component")).alias("hub"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    split = hubs.where("least != most").select("bucket", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
+    apart = stored(known.join(split, "bucket").select("id", "component", "hub", "hub_component").distinct(), "members-apart")
+    return components(links.union(linked(_sharing_differences(apart, full, threshold))))
 
 
 @frees_tables

@@ -257,6 +257,26 @@ def test_large_groups_of_near_copies_with_large_ids(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table, shingle_words=2).collect()} == root
 
 
+def test_few_members_of_a_crowded_group_are_compared(spark, monkeypatch):
+    # Copies with a few changed words each; the most changed ones lie just below the threshold.
+    random, base = np.random.default_rng(9), [f"word{k}" for k in range(120)]
+    rows = []
+    for i in range(800):
+        words = list(base)
+        for k in random.choice(120, random.choice([2, 9, 10]), replace=False):
+            words[k] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    compared, plausible = [], near_duplicates._plausible
+
+    def counted(pairs, *limits):
+        compared.append(pairs.count())
+        return plausible(pairs, *limits)
+
+    monkeypatch.setattr(near_duplicates, "_plausible", counted)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert 0 < sum(compared) < 20 * len(rows), compared
+
+
 def test_verdicts_follow_from_counts_and_distances(spark):
     plain = [(i, prose(i, 150), "en") for i in range(30)]
     odd = [(100, "12 34 %% ## " * 60 + prose(3, 60), "en"), (101, "a b c " * 60, "en"), (102, prose(5, 49), "en"), (103, None, "en"), (104, prose(6, 150), None)]
