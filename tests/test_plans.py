@@ -54,6 +54,18 @@ def test_latest_fetch_uses_partial_hash_aggregation(spark, small):
     assert "SortAggregate" not in text
 
 
+def test_rows_of_superseded_fetches_are_not_shuffled(spark, small):
+    # As with tables whose latest fetches are too many to be taken for small.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(snapshot.latest_fetch_rows(tables.weather_rows(spark, small)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning(" in line]
+    # One for the latest fetch of each place, one for the hours of those fetches.
+    assert len(exchanges) == 2, text
+
+
 def test_json_is_parsed_once_per_document(spark, small):
     specs = load_feed_specs(tables.feeds(spark, small))
     parsed = flatten.parse_documents(snapshot.latest_documents(tables.fetches(spark, small)), specs)
