@@ -179,23 +179,26 @@ def _sharing_differences(members: DataFrame, full: DataFrame, threshold: float)
     with r = (1 - t) / (1 + t).  Let A' hold the shingles in which A differs
     from the hub, and its excess be |A'| - r * |A|.  Then A and B are alike if
     A' and B' share at least s = (excess of A + excess of B) / 2.  This is above
-    0 unless both are like the hub, which links them.  With the shingles in one
-    order, the first |A'| - s + 1 of A' then meet the first |B'| - s + 1 of B'.
-    Rare shingles come first, and excesses are grouped so that both sides know s.
+    0 unless both are like the hub, which links them.  Differences that only one
+    member has can't be shared, so A' and B' are cut down to the others.  With
+    those in one order, the first |A'| - s + 1 of A' then meet the first
+    |B'| - s + 1 of B'.  Rare ones come first, and excesses are grouped so that
+    both sides know s.
     """
     r = (1 - threshold) / (1 + threshold)
     hubs = full.join(members.select("hub").distinct(), F.col("id") == F.col("hub"), "left_semi").toDF("hub", "centre")
-    items = members.join(full, "id").join(hubs, "hub").select(
-        "hub", "id", "component", "hub_component", F.size("shingles").alias("size"), F.size("centre").alias("hub_size"),
-        F.explode(F.array_union(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))).alias("shingle"),
+    differences = F.array_union(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
+    described = members.join(full, "id").join(hubs, "hub").select(
+        "hub", "id", "component", "hub_component", F.size("shingles").alias("size"), F.size("centre").alias("hub_size"), differences.alias("differences")
     )
-    items = stored(items, "differences")
-    rarity = items.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
-    ordered = items.join(rarity, ["hub", "shingle"]).groupBy("hub", "id", "component", "hub_component", "size", "hub_size")
-    ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("differences"))
-    differing, like_hub = F.size("differences"), r * F.col("hub_size") + 1e-6
-    ordered = stored(ordered.withColumn("excess", differing - r * F.col("size")), "ordered-differences")
-    near = ordered.where((F.col("excess") <= like_hub) & (F.col("component") != F.col("hub_component"))).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    described = stored(described.withColumn("excess", F.size("differences") - r * F.col("size")), "differences")
+    like_hub = r * F.col("hub_size") + 1e-6
+    near = described.where((F.col("excess") <= like_hub) & (F.col("component") != F.col("hub_component"))).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+    items = described.select("hub", "id", "component", "size", "hub_size", "excess", F.explode("differences").alias("shingle"))
+    rarity = items.groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = items.join(rarity, ["hub", "shingle"]).groupBy("hub", "id", "component", "size", "hub_size", "excess")
+    ordered = stored(ordered.agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("differences")), "ordered-differences")
 
     # One entry for each group of excesses that an alike set may have; sets like the hub only look for others.
     step = F.greatest(F.lit(1.0), F.col("hub_size") * EXCESS_STEP)
@@ -204,9 +207,9 @@ def _sharing_differences(members: DataFrame, full: DataFrame, threshold: float)
     most = F.greatest(least, F.col("excess") + 2 * r * F.col("size") + 1e-6)
     entries = ordered.select("*", step.alias("step"), F.explode(F.sequence(F.floor(least / step), F.floor(most / step))).alias("other"))
     shared = F.greatest(F.ceil((F.col("excess") + F.col("other") * F.col("step")) / 2 - 1e-6), F.lit(1))
-    first = F.slice("differences", 1, F.greatest(differing - shared + 1, F.lit(0)).cast("int"))
+    first = F.slice("differences", 1, F.greatest(F.size("differences") - shared + 1, F.lit(0)).cast("int"))
     own = F.floor(F.col("excess") / F.col("step"))
-    entries = entries.select("hub", "id", "component", own.alias("own"), "other", F.explode(F.filter(first, lambda d: d["n"] > 1)["shingle"]).alias("shingle"))
+    entries = entries.select("hub", "id", "component", own.alias("own"), "other", F.explode(first["shingle"]).alias("shingle"))
     key = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"), "shingle")
     entries = stored(entries.select("id", "component", "own", "other", key.alias("key")), "rare-differences")
 
@@ -261,8 +264,12 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, threshold: flo
     hubs = known.groupBy("bucket").agg(
         F.max(F.struct("met", "id", "component")).alias("hub"), F.min("component").alias("least"), F.max("component").alias("most")
     )
-    split = hubs.where("least != most").select("bucket", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
-    apart = stored(known.join(split, "bucket").select("id", "component", "hub", "hub_component").distinct(), "members-apart")
+    apart = stored(known.join(hubs.where("least != most").select("bucket", "hub"), "bucket").select("bucket", "id", "component", "hub"), "split-buckets")
+    # Buckets of one group overlap.  They take the most central hub that their members know, so that few members have several.
+    best = apart.groupBy("id").agg(F.max("hub").alias("hub"))
+    hubs = apart.drop("hub").join(best, "id").groupBy("bucket").agg(F.max("hub").alias("hub"))
+    apart = apart.drop("hub").join(hubs, "bucket").select("id", "component", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
+    apart = stored(apart.distinct(), "members-apart")
     return components(links.union(linked(_sharing_differences(apart, full, threshold))))
 
 

@@ -277,6 +277,27 @@ def test_few_members_of_a_crowded_group_are_compared(spark, monkeypatch):
     assert 0 < sum(compared) < 20 * len(rows), compared
 
 
+def test_members_of_a_crowded_group_share_one_hub(spark, monkeypatch):
+    # Overlapping buckets of one group must not describe a member once for each of them.
+    random, base = np.random.default_rng(10), [f"word{k}" for k in range(120)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for k in random.choice(120, random.choice([2, 9, 10]), replace=False):
+            words[k] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    described, sharing = [], near_duplicates._sharing_differences
+
+    def counted(members, *rest):
+        described.append((members.count(), members.select("id").distinct().count()))
+        return sharing(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_sharing_differences", counted)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    [(n, members)] = described
+    assert 100 < members <= n < 1.1 * members
+
+
 def test_verdicts_follow_from_counts_and_distances(spark):
     plain = [(i, prose(i, 150), "en") for i in range(30)]
     odd = [(100, "12 34 %% ## " * 60 + prose(3, 60), "en"), (101, "a b c " * 60, "en"), (102, prose(5, 49), "en"), (103, None, "en"), (104, prose(6, 150), None)]
